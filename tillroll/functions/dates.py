@@ -64,9 +64,13 @@ def sale_timestamp(year: Column | str, month: Column | str, day: Column | str,
 
 
 def calendar_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
-    """The calendar date named by year, month and day text; null if invalid."""
+    """The calendar date named by year, month and day text; null if a part is
+    null or the three do not name a real date. Spark's date cast also accepts
+    partial text (``2010-7``) and trailing text, so the shape is checked first.
+    """
     parts = [F.col(c) if isinstance(c, str) else c for c in (year, month, day)]
-    return F.concat_ws("-", *parts).try_cast("date")
+    text = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2])
+    return F.when(text.rlike(r"^\s*\d+-\d{1,2}-\d{1,2}\s*$"), text.try_cast("date"))
 
 
 def micros_between(later: Column, earlier: Column) -> Column:
