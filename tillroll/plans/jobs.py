@@ -17,6 +17,7 @@ from tillroll.functions.weights import weight_class, weight_to_kg
 from tillroll.operators import integrity, profiling
 from tillroll.plans import cleaners as C
 from tillroll.plans import reports as R
+from tillroll.plans import warehouse
 from tillroll.plans.star import RawTables, Star
 
 # ---------------------------------------------------------------- cleaners
@@ -325,3 +326,18 @@ def approx_line_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return R.frequent_products(Star(spark, folder).orders)
+
+
+def revenue_by_store_type_totals(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return R.revenue_by_store_type_totals(s.orders, s.stores, s.products)
+
+
+def revenue_by_year_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return R.revenue_by_year_month_totals(s.orders, s.dates, s.products)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, conform, check and publish the six star tables; rows per table."""
+    return warehouse.build_warehouse(spark, folder)

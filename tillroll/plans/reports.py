@@ -482,3 +482,28 @@ def frequent_products(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (per.select("product_code", share.cast("double").alias("share_estimate"))
             .where(F.col("share_estimate") >= min_share)
             .orderBy(_desc("share_estimate"), _asc("product_code")))
+
+
+# ---------------------------------------------------------------- batch forms of streamed totals
+
+def revenue_by_store_type_totals(orders: DataFrame, stores: DataFrame,
+                                 products: DataFrame) -> DataFrame:
+    """Revenue and order lines per store type: the totals the order-line
+    stream keeps, computed in one batch."""
+    lines = _with_sales(_lines(orders, (stores, "store_code", ["store_type"]),
+                               (products, "product_code", ["product_price"])))
+    return (lines.groupBy("store_type")
+            .agg(F.sum(SALES).alias(SALES), F.count(F.lit(1)).alias("order_lines"))
+            .select("store_type", money_total(F.col(SALES)).alias("total_sales"), "order_lines"))
+
+
+def revenue_by_year_month_totals(orders: DataFrame, dates: DataFrame,
+                                 products: DataFrame) -> DataFrame:
+    """Revenue and order lines per sale year and month text: the totals the
+    order-line stream keeps, computed in one batch."""
+    lines = _with_sales(_lines(orders, (dates, "date_uuid", ["year", "month"]),
+                               (products, "product_code", ["product_price"])))
+    return (lines.groupBy("year", "month")
+            .agg(F.sum(SALES).alias(SALES), F.count(F.lit(1)).alias("order_lines"))
+            .select("year", "month", money_total(F.col(SALES)).alias("total_sales"),
+                    "order_lines"))

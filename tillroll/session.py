@@ -24,6 +24,7 @@ def build_session(
         builder = builder.master(master)
     settings = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -76,3 +77,14 @@ def ensure_local_dir(path: str) -> str:
     """Create a local folder (for tests and local runs) and return it."""
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh folder below the shared folder and read it
+    back. Later steps then read files instead of recomputing the plan (for
+    example, Python decoding or remote fetches), and the lineage is cut, so a
+    lost executor does not send the job back to the start."""
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
