@@ -43,4 +43,4 @@ def test_gap_window_is_partitioned(spark, tiny):
     plan = _plan(jobs.time_between_sales(spark, tiny))
     windows = re.findall(r"Window \[[^\n]*", plan)
     row_level = [w for w in windows if "lag(sale_time" in w]
-    assert row_level and all("_bucket" in w.split("],")[1] for w in row_level)
+    assert row_level and all("_fine" in w.split("],")[1] for w in row_level)

@@ -2,8 +2,9 @@
 
 A global ``row_number()`` or ``lag()`` with no ``partitionBy`` moves every row
 into one task. Both operators here split the work instead: rows are windowed
-inside small groups (a page, an hour of sale time) in parallel, and only one
-row per group goes through a global running total or lag.
+inside small groups in parallel, and the hand-over between groups is worked
+out on tables with one row per group, in two levels so that even those
+tables are never sorted in a single task.
 """
 
 from __future__ import annotations
@@ -13,57 +14,86 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Pages per block when running page offsets are summed in two levels.
+PAGES_PER_BLOCK = 4096
+
 
 def position_index(df: DataFrame, group_col: str, order_cols: Sequence[str],
-                   name: str = "index") -> DataFrame:
+                   name: str = "index", groups_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Add ``name``: each row's zero-based position in (group, order) order.
 
-    ``group_col`` is a coarse, ordered grouping (a page number) and
+    ``group_col`` is a whole-number grouping (a page number) and
     ``order_cols`` order rows inside a group (the line on the page); together
     they must identify a row, or rows sharing them must be full copies.
 
-    Rows are numbered within their group in parallel; the group's offset is
-    the running count of all earlier groups, computed over a table with one
-    row per group.
+    Rows are numbered within their group by a window partitioned by group. A
+    group's offset is the number of rows in all earlier groups: groups are
+    gathered into blocks of ``groups_per_block``, offsets of blocks come from a
+    running total over one row per block, and offsets inside a block from a
+    running total partitioned by block.
     """
     within = Window.partitionBy(group_col).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = df.withColumn("_pos_in_group", F.row_number().over(within) - F.lit(1))
-    sizes = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_group_rows"))
-    running = Window.orderBy(F.col(group_col).asc_nulls_first()) \
+
+    block = F.floor(F.col(group_col) / F.lit(groups_per_block))
+    sizes = (df.groupBy(group_col).agg(F.count(F.lit(1)).alias("_rows"))
+             .withColumn("_block", block))
+    block_sizes = sizes.groupBy("_block").agg(F.sum("_rows").alias("_block_rows"))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_start = block_sizes.select(
+        "_block", F.coalesce(F.sum("_block_rows").over(earlier_blocks), F.lit(0))
+        .alias("_block_start"))
+    earlier_in_block = Window.partitionBy("_block").orderBy(F.col(group_col).asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        group_col,
-        F.coalesce(F.sum("_group_rows").over(running), F.lit(0)).alias("_group_start"),
-    )
+    offsets = (sizes.select(group_col, "_block",
+                            F.coalesce(F.sum("_rows").over(earlier_in_block), F.lit(0))
+                            .alias("_in_block"))
+               .join(block_start, on="_block", how="inner")
+               .select(group_col, (F.col("_block_start") + F.col("_in_block")).alias("_start")))
+
     joined = numbered.join(offsets, on=group_col, how="inner")
-    return joined.withColumn(name, (F.col("_group_start") + F.col("_pos_in_group")).cast("long")) \
-        .drop("_group_start", "_pos_in_group")
+    return joined.withColumn(name, (F.col("_start") + F.col("_pos_in_group")).cast("long")) \
+        .drop("_start", "_pos_in_group")
 
 
 def previous_in_time(df: DataFrame, time_col: str, tie_col: str,
-                     bucket_unit: str = "hour",
+                     bucket_unit: str = "hour", fine_unit: str = "second",
                      previous_col: str = "previous_time") -> DataFrame:
     """Add ``previous_col``: the time of the row before each row in
     (``time_col``, ``tie_col``) order over the whole table; null for the first.
 
     Rows with a null time are expected to be filtered out beforehand.
 
-    Rows are bucketed by ``date_trunc(bucket_unit, time)``. Inside a bucket the
-    previous time is a ``lag`` over a window partitioned by bucket; the first
-    row of a bucket takes the latest time of the nearest earlier non-empty
-    bucket. That second lookup runs over one row per bucket, a table bounded
-    by the time span rather than by the number of rows.
+    Three levels, each a window partitioned by a coarser one:
+
+    * rows are windowed by ``fine_unit`` bucket (a second): ``lag`` gives the
+      previous time inside the bucket, so even a burst of sales in one hour
+      is spread over many tasks;
+    * the first row of a fine bucket takes the latest time of the nearest
+      earlier fine bucket in the same ``bucket_unit`` bucket (an hour), from a
+      window over one row per fine bucket, partitioned by hour;
+    * the first fine bucket of an hour takes the latest time of the nearest
+      earlier non-empty hour, from a lag over one row per hour -- a table
+      bounded by the time span, not by the number of rows.
     """
-    bucket = F.date_trunc(bucket_unit, F.col(time_col)).alias("_bucket")
-    with_bucket = df.withColumn("_bucket", bucket)
-    inside = Window.partitionBy("_bucket").orderBy(F.col(time_col), F.col(tie_col))
-    lagged = with_bucket.withColumn("_prev_inside", F.lag(time_col).over(inside))
-    bucket_last = with_bucket.groupBy("_bucket").agg(F.max(time_col).alias("_bucket_last"))
-    before = Window.orderBy("_bucket")
-    bucket_prev = bucket_last.select(
-        "_bucket", F.lag("_bucket_last").over(before).alias("_prev_bucket_last")
-    )
-    joined = lagged.join(bucket_prev, on="_bucket", how="inner")
+    t = F.col(time_col)
+    rows = df.withColumn("_fine", F.date_trunc(fine_unit, t))
+    inside = Window.partitionBy("_fine").orderBy(t, F.col(tie_col))
+    lagged = rows.withColumn("_prev_inside", F.lag(time_col).over(inside))
+
+    fine = (rows.groupBy("_fine").agg(F.max(time_col).alias("_fine_last"))
+            .withColumn("_coarse", F.date_trunc(bucket_unit, F.col("_fine"))))
+    in_coarse = Window.partitionBy("_coarse").orderBy("_fine")
+    fine = fine.withColumn("_prev_fine_last", F.lag("_fine_last").over(in_coarse))
+
+    coarse = fine.groupBy("_coarse").agg(F.max("_fine_last").alias("_coarse_last"))
+    coarse = coarse.select("_coarse", F.lag("_coarse_last").over(Window.orderBy("_coarse"))
+                           .alias("_prev_coarse_last"))
+    fine_prev = fine.join(coarse, on="_coarse", how="inner").select(
+        "_fine", F.coalesce(F.col("_prev_fine_last"), F.col("_prev_coarse_last"))
+        .alias("_prev_bucket_last"))
+
+    joined = lagged.join(fine_prev, on="_fine", how="inner")
     return joined.withColumn(
         previous_col, F.coalesce(F.col("_prev_inside"), F.col("_prev_bucket_last"))
-    ).drop("_bucket", "_prev_inside", "_prev_bucket_last")
+    ).drop("_fine", "_prev_inside", "_prev_bucket_last")

@@ -70,7 +70,21 @@ def repeated_rows(df: DataFrame, id_col: str = "index") -> DataFrame:
     """One row per distinct row that occurs more than once: its id and copies.
 
     Rows are equal when every column is equal, nulls counting as equal.
+
+    A first pass shuffles only an 8-byte hash of each row and keeps the
+    hashes seen more than once. Rows with such a hash are then grouped by
+    their full values, which makes the answer exact. The candidate hashes
+    are few when repeats are rare; adaptive execution broadcasts them when
+    their measured size allows and shuffle-joins them otherwise.
     """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Grouping treats 0.0 and -0.0 as equal; hash them alike too.
+    parts = [F.when(F.col(f.name) == 0, F.lit(0.0)).otherwise(F.col(f.name))
+             if f.dataType.typeName() in ("double", "float") else F.col(f.name)
+             for f in df.schema.fields]
+    hashed = df.withColumn("_row_hash", F.xxhash64(*parts))
+    candidates = (hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("_row_hash"))
+    repeated = hashed.join(candidates, on="_row_hash", how="left_semi").drop("_row_hash")
+    return (repeated.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(F.col(id_col), "copies"))

@@ -475,10 +475,12 @@ def approx_line_revenue_quantiles(orders: DataFrame, stores: DataFrame, products
 def frequent_products(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Products whose share of order lines (with a product code) is at least
     ``min_share``, with that share. Counts are pre-aggregated per task, so a
-    product sold everywhere costs one row per task to shuffle."""
+    product sold everywhere costs one row per task to shuffle; the total is a
+    scalar subquery over the per-product counts (its exchange is reused)."""
     per = (orders.where(F.col("product_code").isNotNull())
            .groupBy("product_code").agg(F.count(F.lit(1)).alias("_n")))
-    share = F.col("_n") / F.sum("_n").over(Window.partitionBy())
+    total = per.agg(F.sum("_n")).scalar()
+    share = F.col("_n") / total
     return (per.select("product_code", share.cast("double").alias("share_estimate"))
             .where(F.col("share_estimate") >= min_share)
             .orderBy(_desc("share_estimate"), _asc("product_code")))
