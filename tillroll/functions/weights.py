@@ -24,10 +24,6 @@ WEIGHT_CLASS_EDGES: tuple[float, ...] = (1.0, 10.0, 40.0)
 WEIGHT_CLASS_LABELS: tuple[str, ...] = ("small", "medium", "large", "freight")
 
 
-def _drop_last(text: Column, n: int) -> Column:
-    return text.substr(F.lit(1), F.length(text) - F.lit(n))
-
-
 def weight_to_kg(col: Column | str) -> Column:
     """Convert weight text to kilograms; invalid text gives null.
 
@@ -38,17 +34,16 @@ def weight_to_kg(col: Column | str) -> Column:
     parts times the unit's grams, divided by 1000.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    text = F.when(raw.endswith(" ."), _drop_last(raw, 2)).otherwise(raw)
-    text = F.when(text.endswith("ml"), F.concat(_drop_last(text, 2), F.lit("g"))).otherwise(text)
-
+    # \z anchors at the very end of the text; Java's $ would also match just
+    # before a final line break.
+    text = F.regexp_replace(F.regexp_replace(raw, r" \.\z", ""), r"ml\z", "g")
+    units = "|".join(unit for unit, _ in GRAMS_PER_UNIT)
+    unit = F.regexp_extract(text, rf"({units})\z", 1)
+    body = F.regexp_replace(text, rf"({units})\z", "")
     factor = None
-    body = None
     for suffix, grams in GRAMS_PER_UNIT:
-        cond = text.endswith(suffix)
-        rest = _drop_last(text, len(suffix))
-        factor = (F.when(cond, F.lit(grams)) if factor is None
-                  else factor.when(cond, F.lit(grams)))
-        body = F.when(cond, rest) if body is None else body.when(cond, rest)
+        factor = (F.when(unit == suffix, F.lit(grams)) if factor is None
+                  else factor.when(unit == suffix, F.lit(grams)))
 
     parts = F.split(body, " x ", -1)
     all_numbers = F.forall(parts, lambda p: p.rlike(NUMBER_PART))
