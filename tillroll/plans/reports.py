@@ -401,7 +401,7 @@ def busiest_sale_days(orders: DataFrame, dates: DataFrame, limit: int = 10) -> D
 def hourly_sales_profile(orders: DataFrame, dates: DataFrame) -> DataFrame:
     """Order lines and units per hour of the day (0 to 23)."""
     lines = _lines(orders, (dates, "date_uuid", ["timestamp"]))
-    hour = F.when(F.col("timestamp").rlike(r"^\d+:"),
+    hour = F.when(F.col("timestamp").contains(":"),
                   F.substring_index("timestamp", ":", 1).try_cast("int"))
     return (lines.withColumn("hour", hour)
             .where(F.col("hour").between(0, 23))
