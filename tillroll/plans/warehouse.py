@@ -29,7 +29,13 @@ LANDED_TABLES = {
 # Tables the star-schema checks are published to.
 FINDING_TABLES = ("star_cell_findings", "star_key_findings", "star_orphan_findings")
 
-_COUNTS = "table_name string, row_count bigint"
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table, gathered in one job (Parquet row counts come from the
+    file footers)."""
+    return integrity.union_all(
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items())
 
 
 def default_base(spark: SparkSession, layer: str) -> str:
@@ -44,11 +50,9 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame],
     copies). ``sources`` maps raw source names to frames read with declared
     schemas. Returns the rows written per table."""
     base = base_dir or default_base(spark, "raw")
-    counts = []
-    for source, table in LANDED_TABLES.items():
-        written = replace_table(sources[source], table, base)
-        counts.append((table, written.count()))
-    return spark.createDataFrame(counts, _COUNTS)
+    written = {table: replace_table(sources[source], table, base)
+               for source, table in LANDED_TABLES.items()}
+    return row_counts(written)
 
 
 def build_star(spark: SparkSession, star: Star, base_dir: str | None = None) -> DataFrame:
@@ -74,11 +78,9 @@ def build_star(spark: SparkSession, star: Star, base_dir: str | None = None) ->
     for name, df in zip(FINDING_TABLES, findings):
         replace_table(df, name, base)
 
-    counts = []
-    for spec in S.STAR_TABLES:
-        table = publish_table(spark, spec.name, staged[spec.name])
-        counts.append((spec.name, table.count()))
-    return spark.createDataFrame(counts, _COUNTS)
+    published = {spec.name: publish_table(spark, spec.name, staged[spec.name])
+                 for spec in S.STAR_TABLES}
+    return row_counts(published)
 
 
 def build_warehouse(spark: SparkSession, folder: str, base_dir: str | None = None) -> DataFrame:
