@@ -7,7 +7,7 @@ import pytest
 
 from compare import differences
 from tillroll.plans import jobs
-from tillroll.plans.reference_sql import available, reference_sql
+from tillroll.plans.sql_statements import available, sql_for
 
 NAMES = [n for n in available() if hasattr(jobs, n)]
 
@@ -18,12 +18,12 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_statement_on_sample(spark, sf001, name):
-    assert differences(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name)) is None
+    assert differences(getattr(jobs, name)(spark, sf001), sf001, sql_for(name)) is None
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_statement_on_odd_rows(spark, odd, name):
-    assert differences(getattr(jobs, name)(spark, odd), odd, reference_sql(name)) is None
+    assert differences(getattr(jobs, name)(spark, odd), odd, sql_for(name)) is None
 
 
 ORDERED = ["stores_by_country", "staff_by_country", "sales_by_month", "top_year_months",
@@ -33,5 +33,5 @@ ORDERED = ["stores_by_country", "staff_by_country", "sales_by_month", "top_year_
 
 @pytest.mark.parametrize("name", ORDERED)
 def test_row_order_matches_statement(spark, sf001, name):
-    assert differences(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name),
+    assert differences(getattr(jobs, name)(spark, sf001), sf001, sql_for(name),
                        ordered=True) is None

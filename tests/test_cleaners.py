@@ -1,4 +1,8 @@
-"""Table cleaners on small hand-built rows, one change per row."""
+"""Table cleaners on small hand-built rows, one change per row.
+
+Every name, address, phone number, card number and piece of junk text here
+is made up for the tests.
+"""
 
 from __future__ import annotations
 

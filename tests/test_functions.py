@@ -1,4 +1,5 @@
-"""Column expressions on hand-traced values."""
+"""Column expressions on hand-traced values (phone numbers and junk text are
+made up for the tests)."""
 
 from __future__ import annotations
 

@@ -1,5 +1,6 @@
 """Reports on a small hand-traced star: four stores, two products, four sale
-times and five order lines, one of them for an unknown product."""
+times and five order lines, one of them for an unknown product. All of it is
+made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Readers and the table sink on small files the tests write themselves."""
+"""Readers and the table sink on small files the tests write themselves; card
+numbers, stores and products in them are made up."""
 
 from __future__ import annotations
 

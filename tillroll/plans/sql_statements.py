@@ -3,7 +3,7 @@
 Each ``sql/<job>.sql`` file states one job's result in plain SQL over the raw
 tables (registered as views under their table names). Files may refer to the
 cleaned tables (``clean_orders``, ``clean_products``, ...) and a few other
-derived results by name; :func:`reference_sql` prepends those as common table
+derived results by name; :func:`sql_for` prepends those as common table
 expressions, in dependency order, so every statement is self-contained.
 
 Two placeholders keep the files short: ``PARSE_DATE(column)`` expands to the
@@ -83,11 +83,11 @@ def _needs(name: str, seen: list[str]) -> None:
 
 
 def available() -> list[str]:
-    """Names of the jobs with a reference statement."""
+    """Names of the jobs with a SQL statement of their result."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     """A self-contained DuckDB statement for job ``name``."""
     deps: list[str] = []
     _needs(name, deps)

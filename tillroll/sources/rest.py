@@ -1,6 +1,6 @@
 """Records fetched from a REST service, one request per record, in parallel.
 
-The record count is asked for once on the driver; the record requests then
+The record count is asked for once on the Spark driver; the record requests then
 run on the executors, spread over a bounded number of tasks (which also caps
 the request rate). Each response is a flat JSON object, parsed by Spark with
 a declared schema. The API key travels in a request header only: it never
