@@ -44,3 +44,15 @@ def test_gap_window_is_partitioned(spark, tiny):
     windows = re.findall(r"Window \[[^\n]*", plan)
     row_level = [w for w in windows if "lag(sale_time" in w]
     assert row_level and all("_fine" in w.split("],")[1] for w in row_level)
+
+
+def _all_jobs():
+    import inspect
+    return [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+            if fn.__module__ == jobs.__name__ and name != "build_warehouse"]
+
+
+@pytest.mark.parametrize("name", _all_jobs())
+def test_no_cross_or_nested_loop_joins(spark, tiny, name):
+    plan = _plan(getattr(jobs, name)(spark, tiny))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
