@@ -14,7 +14,7 @@ from tillroll import schemas as S
 from tillroll.operators import integrity
 from tillroll.plans.star import Star
 from tillroll.session import shared_dir
-from tillroll.sources.tables import new_version_path, publish_table, replace_table
+from tillroll.sources.tables import publish_table, write_versions
 
 # Raw landing table for each source.
 LANDED_TABLES = {
@@ -50,9 +50,9 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame],
     copies). ``sources`` maps raw source names to frames read with declared
     schemas. Returns the rows written per table."""
     base = base_dir or default_base(spark, "raw")
-    written = {table: replace_table(sources[source], table, base)
-               for source, table in LANDED_TABLES.items()}
-    return row_counts(written)
+    paths = write_versions({table: sources[source] for source, table in LANDED_TABLES.items()},
+                           base)
+    return row_counts({table: publish_table(spark, table, path) for table, path in paths.items()})
 
 
 def build_star(spark: SparkSession, star: Star, base_dir: str | None = None) -> DataFrame:
@@ -67,16 +67,14 @@ def build_star(spark: SparkSession, star: Star, base_dir: str | None = None) ->
     """
     base = base_dir or default_base(spark, "star")
     tables = star.tables()
-    staged: dict[str, str] = {}
-    for spec in S.STAR_TABLES:
-        path = new_version_path(base, spec.name)
-        integrity.conform(tables[spec.name], spec).write.mode("errorifexists").parquet(path)
-        staged[spec.name] = path
+    staged = write_versions({spec.name: integrity.conform(tables[spec.name], spec)
+                             for spec in S.STAR_TABLES}, base)
     written = {name: spark.read.parquet(path) for name, path in staged.items()}
 
     findings = integrity.star_checks(written, S.STAR_TABLES, S.FOREIGN_KEYS, S.FACT.name)
-    for name, df in zip(FINDING_TABLES, findings):
-        replace_table(df, name, base)
+    finding_paths = write_versions(dict(zip(FINDING_TABLES, findings)), base)
+    for name, path in finding_paths.items():
+        publish_table(spark, name, path)
 
     published = {spec.name: publish_table(spark, spec.name, staged[spec.name])
                  for spec in S.STAR_TABLES}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,6 +37,25 @@ def replace_table(df: DataFrame, name: str, base_dir: str) -> DataFrame:
     return publish_table(df.sparkSession, name, path)
 
 
+def write_versions(frames: dict[str, DataFrame], base_dir: str,
+                   max_parallel: int = 8) -> dict[str, str]:
+    """Write each frame as a new version of its table, as concurrent Spark jobs.
+
+    Small tables then no longer wait for one another (or for a large one)
+    with executors idle. Returns the folder written for each table; nothing
+    is published yet.
+    """
+    paths = {name: new_version_path(base_dir, name) for name in frames}
+
+    def write(name: str) -> None:
+        frames[name].write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        for done in [pool.submit(write, name) for name in frames]:
+            done.result()
+    return paths
+
+
 def jdbc_ddl(schema: T.StructType) -> str:
     """A ``customSchema`` string declaring every column's type."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
