@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import calendar_date, format_duration, sale_timestamp
+from tillroll.functions.dates import (
+    calendar_date, format_duration, micros_between, sale_timestamp,
+)
 from tillroll.functions.money import line_total, money_total
 from tillroll.functions.text import channel
 from tillroll.operators.ordering import previous_in_time
@@ -352,8 +354,7 @@ def time_between_sales(dates: DataFrame, bucket_unit: str = "hour") -> DataFrame
     prev = previous_in_time(timed, "sale_time", "index", bucket_unit=bucket_unit)
     return prev.select(
         "index", "date_uuid", "sale_time", "previous_time",
-        F.timestamp_diff("MICROSECOND", F.col("previous_time"), F.col("sale_time"))
-        .alias("gap_us"))
+        micros_between(F.col("sale_time"), F.col("previous_time")).alias("gap_us"))
 
 
 def _gaps_by_year(dates: DataFrame, bucket_unit: str) -> DataFrame:
@@ -361,8 +362,8 @@ def _gaps_by_year(dates: DataFrame, bucket_unit: str) -> DataFrame:
                          sale_timestamp("year", "month", "day", "timestamp").alias("sale_time")) \
         .where(F.col("sale_time").isNotNull())
     prev = previous_in_time(timed, "sale_time", "index", bucket_unit=bucket_unit)
-    gaps = prev.select("year", F.timestamp_diff("MICROSECOND", F.col("previous_time"),
-                                                F.col("sale_time")).alias("gap_us"))
+    gaps = prev.select("year", micros_between(F.col("sale_time"), F.col("previous_time"))
+                       .alias("gap_us"))
     return (gaps.where(F.col("gap_us").isNotNull())
             .groupBy("year")
             .agg(F.count(F.lit(1)).alias("gaps"), F.sum("gap_us").alias("_total_us")))

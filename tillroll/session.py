@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,12 +72,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder (for tests and local runs) and return it."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def materialize(df, purpose: str):
     """Write ``df`` once to a fresh folder below the shared folder and read it
     back. Later steps then read files instead of recomputing the plan (for
