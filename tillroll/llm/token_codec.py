@@ -152,8 +152,14 @@ def decode_ids(encoded: DataFrame, rank_file: str, id_column: str = "doc_id") ->
     )
 
 
-def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
+def default_rank_file() -> str:
+    """The 50k-entry multilingual vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every text."""
+    rank_file = rank_file or default_rank_file()
     return decode_ids(encode_texts(docs, rank_file), rank_file).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -162,11 +168,25 @@ def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     )
 
 
-def document_round_trips(
-    spark: SparkSession, folder: str, tokenizer_dir: str | None = None,
-) -> DataFrame:
-    """Encode and decode all documents with the 50k-entry multilingual vocabulary."""
-    tokenizers = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return round_trip_digests(
-        read_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_multi_50k.tiktoken",
-    )
+def encode_checked(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Ids of every text; the job fails if any text does not decode to its own bytes."""
+    rank_file = rank_file or default_rank_file()
+    codec = _codec(docs.sparkSession, rank_file)
+
+    def convert(batch: pd.DataFrame) -> pd.DataFrame:
+        ids = []
+        for doc_id, text in zip(batch["doc_id"], text_or_empty(batch["text"]), strict=True):
+            ids.append(codec().encode(text))
+            if codec().decode(ids[-1]) != text.encode():
+                raise ValueError(f"document {doc_id} does not decode to its own text")
+        return pd.DataFrame({
+            "doc_id": batch["doc_id"], "n_tokens": [len(i) // 4 for i in ids],
+            "ids": [np.frombuffer(i, "<u4").astype(np.int32) for i in ids],
+        })
+
+    return map_rows(docs, ["doc_id", "text"], "doc_id long, n_tokens long, ids array<int>", convert)
+
+
+def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode all documents with the multilingual vocabulary."""
+    return round_trip_digests(read_table(spark, folder, "documents"))
