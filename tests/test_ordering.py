@@ -24,8 +24,7 @@ def test_position_index_matches_sorted_positions(spark):
         assert got == want
 
 
-@pytest.mark.parametrize("unit,fine", [("hour", "second"), ("day", "minute"),
-                                       ("year", "hour"), ("minute", "second")])
+@pytest.mark.parametrize("unit,fine", [(3600, 1), (86_400, 60), (31_536_000, 3600), (60, 1)])
 def test_previous_in_time_matches_global_lag(spark, unit, fine):
     rng = random.Random(11)
     base = dt.datetime(1999, 12, 31, 20, 0, 0)
@@ -36,7 +35,7 @@ def test_previous_in_time_matches_global_lag(spark, unit, fine):
         rows.append((i, base + dt.timedelta(seconds=offset)))
     df = spark.createDataFrame(rows, "idx long, t timestamp_ntz").repartition(5)
     got = {r.idx: r.previous_time for r in
-           previous_in_time(df, "t", "idx", bucket_unit=unit, fine_unit=fine).collect()}
+           previous_in_time(df, "t", "idx", bucket_seconds=unit, fine_seconds=fine).collect()}
     pdf = pd.DataFrame(rows, columns=["idx", "t"]).sort_values(["t", "idx"])
     pdf["prev"] = pdf["t"].shift(1)
     want = {int(i): (None if pd.isna(p) else p.to_pydatetime()) for i, p in zip(pdf.idx, pdf.prev)}

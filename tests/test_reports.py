@@ -15,9 +15,9 @@ from tillroll.plans import reports as R
 @pytest.fixture(scope="module")
 def star(spark):
     stores = spark.createDataFrame(
-        [("W", None, "Web Portal", "GB", 30), ("GB1", "Leeds", "Corner", "GB", 5),
-         ("DE1", "Bonn", "Corner", "DE", 7), ("DE2", "Bonn", "Mall", "DE", 11)],
-        "store_code string, locality string, store_type string, country_code string, "
+        [(0, "W", None, "Web Portal", "GB", 30), (1, "GB1", "Leeds", "Corner", "GB", 5),
+         (2, "DE1", "Bonn", "Corner", "DE", 7), (3, "DE2", "Bonn", "Mall", "DE", 11)],
+        "index bigint, store_code string, locality string, store_type string, country_code string, "
         "staff_numbers smallint")
     products = spark.createDataFrame(
         [(0, "A", Decimal("2.50"), "Apple", "food", "small", True),

@@ -3,6 +3,7 @@ numbers, stores and products in them are made up."""
 
 from __future__ import annotations
 
+import io
 import json
 import os
 
@@ -13,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from tillroll.schemas import RAW_SCHEMAS, STORES
 from tillroll.sources.files import read_column_json, read_csv_table
 from tillroll.sources.paged import fixed_width_text_pages, read_paged_tables
-from tillroll.sources.rest import FetchError, read_rest_records
+from tillroll.sources.rest import FetchError, http_fetch, read_rest_records
 from tillroll.sources.tables import jdbc_ddl, replace_table
 
 
@@ -136,3 +137,86 @@ def test_replace_table_twice_keeps_one_copy_and_types(spark, scratch_dir):
 
 def test_jdbc_schema_declares_every_column():
     assert jdbc_ddl(RAW_SCHEMAS["orders_table"]).startswith("`index` BIGINT, `level_0` BIGINT")
+
+
+def test_pages_keep_blank_lines(spark):
+    page = b"card_number  provider\n\n111          VISA\n\n\f\n\n\f"
+    pages = list(fixed_width_text_pages(page))
+    blank = {"card_number": None, "provider": None}
+    assert pages == [[blank, {"card_number": "111", "provider": "VISA"}, blank], [{}], []]
+    with pytest.raises(ValueError, match="blank header"):
+        list(fixed_width_text_pages(b"\nlost text\n"))
+
+
+@pytest.mark.parametrize("text", ['{"timestamp": {"0": "10:00', "<html>", " \n"])
+def test_broken_json_documents_fail(spark, scratch_dir, text):
+    for name, content in (("a", '\n [{"index": 1, "timestamp": "x"}]'), ("b", text)):
+        os.makedirs(f"{scratch_dir}/{name}")
+        with open(f"{scratch_dir}/{name}/doc.json", "w") as fh:
+            fh.write(content)
+    rows = read_column_json(spark, f"{scratch_dir}/a", ["timestamp"]).collect()
+    assert [tuple(row) for row in rows] == [(1, "x")]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_column_json(spark, [f"{scratch_dir}/a", f"{scratch_dir}/b"], ["timestamp"]).collect()
+
+
+def test_rest_reader_sends_the_header_and_refuses_other_answers(spark, scratch_dir):
+    asked = f"{scratch_dir}/asked"
+
+    def fetch(url, headers):
+        if url == "count":
+            return b'{"number_stores": 3}'
+        with open(asked, "a") as fh:
+            fh.write(f"{url} {headers['x-api-key']}\n")
+        return b'{"index": 1}'
+
+    schema = RAW_SCHEMAS[STORES]
+    # Made-up key for the test.
+    read_rest_records(spark, "count", "s/{i}", schema, {"x-api-key": "made-up"}, fetch=fetch).collect()
+    with open(asked) as fh:
+        assert sorted(fh) == ["s/0 made-up\n", "s/1 made-up\n", "s/2 made-up\n"]
+
+    def page(url, headers):
+        return b'{"number_stores": 1}' if url == "count" else b"<html>Log in</html>"
+
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_rest_records(spark, "count", "s/{i}", schema, fetch=page).collect()
+
+
+def test_http_fetch_retries_and_hides_headers(monkeypatch):
+    calls = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+        def getcode(self):
+            return self.status
+
+    def urlopen(request, timeout):
+        calls.append(request.get_header("X-api-key"))
+        if len(calls) < 3:
+            raise OSError("reset")
+        return Answer(b"body")
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert http_fetch("http://x", {"x-api-key": "made-up"}, backoff=0) == b"body"
+    assert calls == ["made-up"] * 3
+    monkeypatch.setattr(Answer, "status", 500)
+    with pytest.raises(FetchError) as error:
+        http_fetch("http://x", {"x-api-key": "made-up"}, retries=1, backoff=0)
+    assert len(calls) == 5 and "made-up" not in str(error.value)
+
+
+def test_a_table_stays_readable_while_it_is_replaced(spark, scratch_dir, monkeypatch):
+    replace_table(spark.range(3), "steady_probe", scratch_dir)
+    seen, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *args, **kw: (
+        seen.append(text), sql(self, text, *args, **kw), seen.append(spark.table("steady_probe").count()))[1])
+    replace_table(spark.range(5), "steady_probe", scratch_dir)
+    assert seen[0].startswith("ALTER TABLE") and len(seen) == 2
+    monkeypatch.undo()
+    assert spark.table("steady_probe").count() == 5
+    changed = replace_table(spark.range(2).withColumnRenamed("id", "other"), "steady_probe", scratch_dir)
+    assert changed.columns == ["other"] and changed.count() == 2
+    kept = [x.name for x in spark.catalog.listTables() if x.name.startswith("steady_probe_before_")]
+    assert [spark.table(name).count() for name in kept] == [5]

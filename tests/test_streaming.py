@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
+import pytest
+
 from tillroll.schemas import RAW_SCHEMAS
 from tillroll.streaming import loads
 
@@ -36,11 +39,55 @@ def test_running_totals_count_each_line_once(spark, scratch_dir):
     products = spark.createDataFrame([("P1", Decimal("2.50"))],
                                      "product_code string, product_price decimal(12,2)")
     incoming, totals, progress = (f"{scratch_dir}/{n}" for n in ("in", "totals", "progress"))
+    name = f"totals_{uuid.uuid4().hex}"
     _orders(spark, [_line(0, "S1", "P1", 2), _line(1, "S2", "P1", 1)]) \
         .write.mode("append").parquet(incoming)
-    loads.revenue_by_store_type_stream(spark, incoming, stores, products, totals, progress)
+    loads.revenue_by_store_type_stream(spark, incoming, stores, products, name, totals, progress)
     _orders(spark, [_line(2, "S1", "P1", 4), _line(3, "S9", "P1", 4)]) \
         .write.mode("append").parquet(incoming)
-    out = loads.revenue_by_store_type_stream(spark, incoming, stores, products, totals, progress)
+    out = loads.revenue_by_store_type_stream(spark, incoming, stores, products, name, totals, progress)
     assert sorted(tuple(r) for r in out.collect()) == [
         ("Corner", Decimal("15.00"), 2), ("Web Portal", Decimal("2.50"), 1)]
+
+
+def test_totals_survive_a_write_that_breaks_off(spark, scratch_dir, monkeypatch):
+    dates = spark.createDataFrame([("d1", "2020", "1"), ("d2", "2020", "2")],
+                                  "date_uuid string, year string, month string")
+    products = spark.createDataFrame([("P1", Decimal("2.50"))],
+                                     "product_code string, product_price decimal(12,2)")
+    incoming, totals, progress = (f"{scratch_dir}/{n}" for n in ("in", "totals", "progress"))
+    name = f"totals_{uuid.uuid4().hex}"
+
+    def run():
+        return sorted(map(tuple, loads.monthly_revenue_stream(
+            spark, incoming, dates, products, name, totals, progress).collect()))
+
+    _orders(spark, [_line(0, "S1", "P1", 2)]).write.mode("append").parquet(incoming)
+    first = [("2020", "1", Decimal("5.00"), 1)]
+    assert run() == first
+    _orders(spark, [_line(1, "S1", "P1", 4, "d2"), _line(2, "S1", "P1", 1), _line(3, "S1", "P1", 1, "d9")]) \
+        .write.mode("append").parquet(incoming)
+
+    def broken(df, table, base_dir):
+        df.limit(1).write.parquet(f"{base_dir}/{table}/part-way")
+        raise OSError("the disk is gone")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "replace_table", broken)
+        with pytest.raises(Exception, match="disk is gone"):
+            run()
+    assert sorted(map(tuple, spark.table(name).collect())) == first
+    assert run() == [("2020", "1", Decimal("7.50"), 2), ("2020", "2", Decimal("10.00"), 1)]
+
+
+def test_date_stream_drops_bad_ids(spark, scratch_dir):
+    incoming, target, progress = (f"{scratch_dir}/{n}" for n in ("in", "dates", "progress"))
+    good = "0" * 36
+    rows = [(0, "10:00:00", "1", "2020", "2", "Morning", good), (1, None, None, None, None, None, "AB12"),
+            (2, "11:00:00", "1", "2020", "2", "Morning", None), (0, "10:00:00", "1", "2020", "2", "Morning", good)]
+    schema = RAW_SCHEMAS["date_details"]
+    names = ["index", "timestamp", "month", "year", "day", "time_period", "date_uuid"]
+    spark.createDataFrame([tuple(dict(zip(names, row, strict=True))[f] for f in schema.names) for row in rows],
+                          schema).write.parquet(incoming)
+    found = loads.load_dates_stream(spark, incoming, target, progress)
+    assert [row["date_uuid"] for row in found.collect()] == [good, good]

@@ -56,11 +56,11 @@ def sale_timestamp(year: Column | str, month: Column | str, day: Column | str,
     """The text ``year-month-day time`` read as a timestamp without time zone.
 
     Unpadded parts are allowed. A null part, or text that is not a valid time,
-    gives null.
+    gives null; so does a time of day without hour and minute.
     """
     parts = [F.col(c) if isinstance(c, str) else c for c in (year, month, day, time_of_day)]
     text = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit(" "), parts[3])
-    return text.try_cast("timestamp_ntz")
+    return F.when(parts[3].contains(":"), text.try_cast("timestamp_ntz"))
 
 
 def calendar_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
@@ -75,7 +75,9 @@ def calendar_date(year: Column | str, month: Column | str, day: Column | str) ->
 
 def micros_between(later: Column, earlier: Column) -> Column:
     """Whole microseconds from ``earlier`` to ``later`` (timestamps without zone)."""
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+    # A plain difference: timestamp_diff would go through the session's time zone.
+    seconds = (later - earlier).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
 
 
 def format_duration(micros: Column) -> Column:

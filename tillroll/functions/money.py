@@ -9,8 +9,8 @@ PRICE_TYPE = "decimal(12,2)"
 LINE_TOTAL_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
-# A plain decimal amount: digits with an optional fraction.
-AMOUNT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+# A plain decimal amount of at most two places, with any zeros after them.
+AMOUNT_PATTERN = r"^\s*[+-]?(\d+(\.\d{0,2}0*)?|\.\d{1,2}0*)\s*$"
 
 
 def line_total(quantity: Column | str, price: Column | str) -> Column:

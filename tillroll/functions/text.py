@@ -50,7 +50,7 @@ def strip_ascii_letters(col: Column | str) -> Column:
 def digits_or_null(col: Column | str) -> Column:
     """The value when it is one or more ASCII digits, else null."""
     value = _c(col)
-    return F.when(value.rlike("^[0-9]+$"), value)
+    return F.when(value.rlike(r"^[0-9]+\z"), value)
 
 
 def to_flag(col: Column | str, true_values: Sequence[str] = ("available",),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.schemas import TableSpec
 
 # A canonical identifier: 8-4-4-4-12 lower-case hexadecimal digits.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 VIOLATION_COLUMNS = ("table_name", "row_id", "column_name", "rule")
 

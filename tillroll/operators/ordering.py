@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import micros_between
+
 # Pages per block when running page offsets are summed in two levels.
 PAGES_PER_BLOCK = 4096
 
@@ -57,32 +59,35 @@ def position_index(df: DataFrame, group_col: str, order_cols: Sequence[str],
 
 
 def previous_in_time(df: DataFrame, time_col: str, tie_col: str,
-                     bucket_unit: str = "hour", fine_unit: str = "second",
+                     bucket_seconds: int = 3600, fine_seconds: int = 1,
                      previous_col: str = "previous_time") -> DataFrame:
     """Add ``previous_col``: the time of the row before each row in
     (``time_col``, ``tie_col``) order over the whole table; null for the first.
 
-    Rows with a null time are expected to be filtered out beforehand.
+    ``time_col`` has no time zone; buckets count whole seconds from a fixed time, so
+    the session's zone changes nothing. Rows with a null time are expected to be
+    filtered out beforehand.
 
     Three levels, each a window partitioned by a coarser one:
 
-    * rows are windowed by ``fine_unit`` bucket (a second): ``lag`` gives the
+    * rows are windowed by bucket of ``fine_seconds`` (a second): ``lag`` gives the
       previous time inside the bucket, so even a burst of sales in one hour
       is spread over many tasks;
     * the first row of a fine bucket takes the latest time of the nearest
-      earlier fine bucket in the same ``bucket_unit`` bucket (an hour), from a
+      earlier fine bucket in the same bucket of ``bucket_seconds`` (an hour), from a
       window over one row per fine bucket, partitioned by hour;
     * the first fine bucket of an hour takes the latest time of the nearest
       earlier non-empty hour, from a lag over one row per hour -- a table
       bounded by the time span, not by the number of rows.
     """
     t = F.col(time_col)
-    rows = df.withColumn("_fine", F.date_trunc(fine_unit, t))
+    seconds = micros_between(t, F.lit("1970-01-01").cast("timestamp_ntz")) / 1_000_000
+    rows = df.withColumn("_fine", F.floor(seconds / fine_seconds))
     inside = Window.partitionBy("_fine").orderBy(t, F.col(tie_col))
     lagged = rows.withColumn("_prev_inside", F.lag(time_col).over(inside))
 
     fine = (rows.groupBy("_fine").agg(F.max(time_col).alias("_fine_last"))
-            .withColumn("_coarse", F.date_trunc(bucket_unit, F.col("_fine"))))
+            .withColumn("_coarse", F.floor(F.col("_fine") * fine_seconds / bucket_seconds)))
     in_coarse = Window.partitionBy("_coarse").orderBy("_fine")
     fine = fine.withColumn("_prev_fine_last", F.lag("_fine_last").over(in_coarse))
 
@@ -97,3 +102,23 @@ def previous_in_time(df: DataFrame, time_col: str, tie_col: str,
     return joined.withColumn(
         previous_col, F.coalesce(F.col("_prev_inside"), F.col("_prev_bucket_last"))
     ).drop("_fine", "_prev_inside", "_prev_bucket_last")
+
+
+def latest_before(df: DataFrame, order_col: str, value_col: str, name: str,
+                  rows_per_block: int = 100_000) -> DataFrame:
+    """Add ``name``: the greatest ``value_col`` among rows with a smaller ``order_col``
+    (whole numbers, not null); null where there is none.
+
+    Rows are windowed inside blocks of ``order_col``; what earlier blocks reach comes
+    from a running maximum over one row per block.
+    """
+    rows = df.withColumn("_block", F.floor(F.col(order_col) / rows_per_block))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (rows.groupBy("_block").agg(F.max(value_col).alias("_last"))
+               .select("_block", F.max("_last").over(earlier_blocks).alias("_before")))
+    inside = Window.partitionBy("_block").orderBy(order_col) \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_inside", F.max(value_col).over(inside))
+            .join(reached, on="_block", how="inner")
+            .withColumn(name, F.greatest("_inside", "_before"))
+            .drop("_block", "_inside", "_before"))

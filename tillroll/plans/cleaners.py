@@ -96,11 +96,11 @@ def uk_phone_flags(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- cards
 
-def screen_cards(raw: DataFrame) -> DataFrame:
-    """Card rows with their positional id and removal step ('empty' or
-    'incomplete'); fused number-and-expiry text is split first."""
+def screen_cards(raw: DataFrame, numbered: bool = True) -> DataFrame:
+    """Card rows with their positional id (if ``numbered``) and removal step ('empty'
+    or 'incomplete'); fused number-and-expiry text is split first."""
     data = list(S.CARD_COLUMNS)
-    s = position_index(raw, "page", ["line"], name="index")
+    s = position_index(raw, "page", ["line"], name="index") if numbered else raw
     s = nullify_sentinels(s, CARD_SENTINELS, data)
     s = s.withColumn("_empty", all_null(data))
     s = drop_present(s, ["unnamed_0"])
@@ -112,14 +112,15 @@ def screen_cards(raw: DataFrame) -> DataFrame:
     return s.drop("_empty")
 
 
-def clean_cards(raw: DataFrame) -> DataFrame:
+def clean_cards(raw: DataFrame, numbered: bool = True) -> DataFrame:
     """The card dimension from the extracted card rows.
 
     ``index`` is each row's zero-based position in page-then-line order. Card
     numbers stay text, so long numbers keep every digit; a number listed twice
-    stays twice.
+    stays twice. Without ``numbered`` there is no index and no shuffle.
     """
-    return _finish(screen_cards(raw), S.DIM_CARDS.columns)
+    columns = [c for c in S.DIM_CARDS.columns if numbered or c != "index"]
+    return _finish(screen_cards(raw, numbered), columns)
 
 
 # ---------------------------------------------------------------- stores

@@ -130,21 +130,27 @@ def repeated_order_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the cleaned star tables breaking a length limit or id shape."""
-    tables = Star(spark, folder).tables()
+    tables = _keyed_tables(spark, folder)
     return integrity.union_all(integrity.cell_violations(tables[s.name], s)
                                for s in S.STAR_TABLES)
 
 
+def _keyed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The star tables by name, with cards as they are before they are numbered."""
+    star = Star(spark, folder)
+    return star.tables() | {S.DIM_CARDS.name: star.unnumbered_cards}
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null or repeated keys of the five cleaned dimensions."""
-    tables = Star(spark, folder).tables()
+    tables = _keyed_tables(spark, folder)
     return integrity.union_all(integrity.key_violations(tables[s.name], s.name, s.key)
                                for s in S.DIMENSIONS)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact key values with no row in their dimension."""
-    tables = Star(spark, folder).tables()
+    tables = _keyed_tables(spark, folder)
     fact = tables[S.FACT.name]
     return integrity.union_all(integrity.orphan_keys(fact, column, tables[dim.name], dim.key)
                                for column, dim in S.FOREIGN_KEYS)
@@ -235,7 +241,7 @@ def store_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_card_provider(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
-    return R.sales_by_card_provider(s.orders, s.cards, s.products)
+    return R.sales_by_card_provider(s.orders, s.unnumbered_cards, s.products)
 
 
 def user_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +269,17 @@ def staff_and_revenue_by_store_type(spark: SparkSession, folder: str) -> DataFra
     return R.staff_and_revenue_by_store_type(s.orders, s.stores, s.products)
 
 
+def staff_productivity_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return R.staff_productivity_by_store_type(s.orders, s.stores, s.products)
+
+
+def card_expiry_profile(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    payments = spark.read.parquet(f"{folder}/card_payments.parquet")
+    return R.card_expiry_profile(s.orders, payments, s.dates, s.products)
+
+
 def monthly_sales_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return R.monthly_sales_by_store_type(s.orders, s.dates, s.stores, s.products)
@@ -281,6 +298,10 @@ def time_between_sales(spark: SparkSession, folder: str) -> DataFrame:
     return R.time_between_sales(Star(spark, folder).dates)
 
 
+def late_sale_report(spark: SparkSession, folder: str) -> DataFrame:
+    return R.late_sale_report(Star(spark, folder).dates)
+
+
 def mean_gap_by_year_all(spark: SparkSession, folder: str) -> DataFrame:
     return R.mean_gap_by_year_all(Star(spark, folder).dates)
 

@@ -25,7 +25,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.functions.money import line_total, money_total
 from tillroll.functions.text import channel
-from tillroll.operators.ordering import previous_in_time
+from tillroll.operators.ordering import latest_before, previous_in_time
 
 SALES = "_sales"
 
@@ -56,6 +56,15 @@ def _units() -> Column:
     return F.sum("product_quantity").cast("long")
 
 
+def _sums_by(orders: DataFrame, products: DataFrame, key: str) -> DataFrame:
+    """Order lines, units and revenue per value of an order-line key, so that a large
+    dimension is joined to one row per value instead of to every line."""
+    return (_with_sales(_lines(orders, (products, "product_code", ["product_price"])))
+            .where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("order_lines"), _units().alias("units"),
+                 F.sum(SALES).alias(SALES)))
+
+
 # ---------------------------------------------------------------- store reports
 
 def stores_by_country(stores: DataFrame) -> DataFrame:
@@ -210,10 +219,9 @@ def revenue_by_user_country(orders: DataFrame, users: DataFrame, products: DataF
     country = (users.where(F.col("user_uuid").isNotNull())
                .groupBy("user_uuid")
                .agg(F.min_by("country_code", "index").alias("country_code")))
-    lines = _with_sales(_lines(orders, (country, "user_uuid", ["country_code"]),
-                               (products, "product_code", ["product_price"])))
-    return (lines.groupBy("country_code")
-            .agg(F.count(F.lit(1)).alias("order_lines"), F.sum(SALES).alias(SALES))
+    per_user = _sums_by(orders, products, "user_uuid").join(country, on="user_uuid", how="inner")
+    return (per_user.groupBy("country_code")
+            .agg(F.sum("order_lines").alias("order_lines"), F.sum(SALES).alias(SALES))
             .orderBy(_desc(SALES), _asc("country_code"))
             .select("country_code", "order_lines", money_total(F.col(SALES)).alias("total_sales")))
 
@@ -234,11 +242,15 @@ def top_products_by_revenue(orders: DataFrame, products: DataFrame, limit: int =
 
 def store_revenue_ranking(orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue of every selling store and its rank within its country
-    (equal sums share a rank). The rank window runs over one row per store."""
-    lines = _with_sales(_lines(orders, (stores, "store_code", ["country_code", "store_type"]),
+    (equal sums share a rank). A code listed twice takes country and type of its row
+    with the smallest index. The rank window runs over one row per store."""
+    placed = stores.select("store_code", "country_code", "store_type",
+                           F.col("index").alias("_store_row"))
+    lines = _with_sales(_lines(orders, (placed, "store_code", placed.columns),
                                (products, "product_code", ["product_price"])))
-    per_store = lines.groupBy("store_code", "country_code", "store_type") \
-        .agg(F.sum(SALES).alias(SALES))
+    per_store = lines.groupBy("store_code").agg(
+        F.min_by("country_code", "_store_row").alias("country_code"),
+        F.min_by("store_type", "_store_row").alias("store_type"), F.sum(SALES).alias(SALES))
     rank = F.rank().over(Window.partitionBy("country_code").orderBy(_desc(SALES)))
     return (per_store.select("store_code", "country_code", "store_type",
                              money_total(F.col(SALES)).alias("total_sales"),
@@ -250,10 +262,9 @@ def sales_by_card_provider(orders: DataFrame, cards: DataFrame, products: DataFr
     """Order lines, units and revenue per card provider. A number listed
     twice with the same provider counts once."""
     pairs = cards.select("card_number", "card_provider").distinct()
-    lines = _with_sales(_lines(orders, (pairs, "card_number", ["card_provider"]),
-                               (products, "product_code", ["product_price"])))
-    return (lines.groupBy("card_provider")
-            .agg(F.count(F.lit(1)).alias("order_lines"), _units().alias("units"),
+    per_card = _sums_by(orders, products, "card_number").join(pairs, on="card_number", how="inner")
+    return (per_card.groupBy("card_provider")
+            .agg(F.sum("order_lines").alias("order_lines"), F.sum("units").alias("units"),
                  F.sum(SALES).alias(SALES))
             .orderBy(_desc(SALES), _asc("card_provider"))
             .select("card_provider", "order_lines", "units",
@@ -314,6 +325,47 @@ def staff_and_revenue_by_store_type(orders: DataFrame, stores: DataFrame,
             .orderBy(_desc("total_sales"), _asc("store_type")))
 
 
+def staff_productivity_by_store_type(orders: DataFrame, stores: DataFrame,
+                                     products: DataFrame) -> DataFrame:
+    """Revenue per staff member for each store type; null for a type without staff."""
+    per_type = staff_and_revenue_by_store_type(orders, stores, products)
+    return per_type.select(
+        "store_type", "total_staff", "total_sales",
+        F.round(F.try_divide("total_sales", F.col("total_staff").cast("decimal(12,0)")), 2)
+        .cast("decimal(38,2)").alias("sales_per_staff"))
+
+
+def card_expiry_profile(orders: DataFrame, payments: DataFrame, dates: DataFrame,
+                        products: DataFrame) -> DataFrame:
+    """Order lines and revenue by expiry year of the card paid with, and how many of these
+    were paid after the card's last month.
+
+    Of several payments of one order line the one with the greatest id counts. Expiry
+    dates that are not ``MM/YYYY`` form a null year; such cards count as valid, as do
+    lines without a readable sale time.
+    """
+    expiry = F.col("expiry_date")
+    readable = expiry.rlike(r"^(0[1-9]|1[0-2])/[0-9]{4}\z")
+    paid = (payments.groupBy(F.col("order_index").alias("index"))
+            .agg(F.max_by("expiry_date", "payment_id").alias("expiry_date"))
+            .select("index", F.when(readable, F.substring(expiry, 4, 4).cast("int")).alias("expiry_year"),
+                    F.when(readable, F.substring(expiry, 1, 2).cast("int")).alias("_month")))
+    sold = sale_timestamps(dates).select("date_uuid", "sale_time")
+    lines = _with_sales(_lines(orders, (products, "product_code", ["product_price"]))
+                        .join(sold, on="date_uuid", how="inner").join(paid, on="index", how="inner"))
+    last_month = F.col("expiry_year") * 12 + F.col("_month")
+    expired = F.year("sale_time") * 12 + F.month("sale_time") > last_month
+
+    def total(sales: Column) -> Column:
+        return money_total(F.coalesce(F.sum(sales), F.lit(0).cast("decimal(28,2)")))
+
+    return (lines.groupBy("expiry_year")
+            .agg(F.count(F.lit(1)).alias("order_lines"), total(F.col(SALES)).alias("total_sales"),
+                 F.count_if(expired).alias("expired_lines"),
+                 total(F.when(expired, F.col(SALES))).alias("expired_sales"))
+            .orderBy(_asc("expiry_year")))
+
+
 def monthly_sales_by_store_type(orders: DataFrame, dates: DataFrame, stores: DataFrame,
                                 products: DataFrame) -> DataFrame:
     """Revenue per sale year, month (as numbers) and store type."""
@@ -347,42 +399,57 @@ def sale_timestamps(dates: DataFrame) -> DataFrame:
                         sale_timestamp("year", "month", "day", "timestamp").alias("sale_time"))
 
 
-def time_between_sales(dates: DataFrame, bucket_unit: str = "hour") -> DataFrame:
+def time_between_sales(dates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """For every sale with a valid time: the previous sale's time over the
     whole history (ordered by time, then index) and the gap in microseconds."""
     timed = sale_timestamps(dates).where(F.col("sale_time").isNotNull())
-    prev = previous_in_time(timed, "sale_time", "index", bucket_unit=bucket_unit)
+    prev = previous_in_time(timed, "sale_time", "index", bucket_seconds=bucket_seconds)
     return prev.select(
         "index", "date_uuid", "sale_time", "previous_time",
         micros_between(F.col("sale_time"), F.col("previous_time")).alias("gap_us"))
 
 
-def _gaps_by_year(dates: DataFrame, bucket_unit: str) -> DataFrame:
+def late_sale_report(dates: DataFrame) -> DataFrame:
+    """Sale-time rows that arrived, in row-id order, after a later sale: the latest time
+    seen before each, and by how many microseconds it is late."""
+    timed = sale_timestamps(dates).where(F.col("sale_time").isNotNull())
+    late = latest_before(timed, "index", "sale_time", "latest_time") \
+        .where(F.col("latest_time") > F.col("sale_time"))
+    return late.select("index", "date_uuid", "sale_time", "latest_time",
+                       micros_between(F.col("latest_time"), F.col("sale_time")).alias("late_us"))
+
+
+def _gaps_by_year(dates: DataFrame, bucket_seconds: int) -> DataFrame:
     timed = dates.select("index", "year",
                          sale_timestamp("year", "month", "day", "timestamp").alias("sale_time")) \
         .where(F.col("sale_time").isNotNull())
-    prev = previous_in_time(timed, "sale_time", "index", bucket_unit=bucket_unit)
-    gaps = prev.select("year", micros_between(F.col("sale_time"), F.col("previous_time"))
-                       .alias("gap_us"))
-    return (gaps.where(F.col("gap_us").isNotNull())
+    # Equal times add gaps of zero, so one row per time and year text is enough.
+    times = timed.groupBy("sale_time", "year").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("index").alias("index"))
+    prev = previous_in_time(times, "sale_time", "index", bucket_seconds=bucket_seconds)
+    gap = micros_between(F.col("sale_time"), F.col("previous_time"))
+    # The very first sale has no gap.
+    rows = F.col("_rows") - F.when(gap.isNull(), 1).otherwise(0)
+    return (prev.select("year", rows.alias("_rows"), F.coalesce(gap, F.lit(0)).alias("gap_us"))
+            .where(F.col("_rows") > 0)
             .groupBy("year")
-            .agg(F.count(F.lit(1)).alias("gaps"), F.sum("gap_us").alias("_total_us")))
+            .agg(F.sum("_rows").alias("gaps"), F.sum("gap_us").alias("_total_us")))
 
 
-def mean_gap_by_year_all(dates: DataFrame, bucket_unit: str = "hour") -> DataFrame:
+def mean_gap_by_year_all(dates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Mean gap between consecutive sales per year text, in whole
     microseconds (truncated), with the number of gaps. A gap belongs to the
     later sale's year, so gaps cross New Year."""
-    per_year = _gaps_by_year(dates, bucket_unit)
+    per_year = _gaps_by_year(dates, bucket_seconds)
     return (per_year.select("year", "gaps",
                             F.expr("_total_us div gaps").alias("mean_gap_us"))
             .orderBy(_asc("year")))
 
 
-def avg_time_between_sales(dates: DataFrame, limit: int = 5, bucket_unit: str = "hour") -> DataFrame:
+def avg_time_between_sales(dates: DataFrame, limit: int = 5, bucket_seconds: int = 3600) -> DataFrame:
     """The ``limit`` years with the longest mean gap between consecutive sales,
     the mean written as labelled hours, minutes, seconds and milliseconds."""
-    per_year = _gaps_by_year(dates, bucket_unit)
+    per_year = _gaps_by_year(dates, bucket_seconds)
     exact_mean = F.col("_total_us").cast("decimal(38,0)") / F.col("gaps")
     return (per_year.withColumn("_mean", exact_mean)
             .orderBy(_desc("_mean"), _asc("year")).limit(limit)

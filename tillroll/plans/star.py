@@ -64,6 +64,11 @@ class Star:
     def cards(self) -> DataFrame:
         return C.clean_cards(self.raw.cards)
 
+    @cached_property
+    def unnumbered_cards(self) -> DataFrame:
+        """Cards without their positional id, for jobs that have no use for it."""
+        return C.clean_cards(self.raw.cards, numbered=False)
+
     @cached_property
     def stores(self) -> DataFrame:
         return C.clean_stores(self.raw.stores)

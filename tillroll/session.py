@@ -63,15 +63,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def materialize(df, purpose: str):
     """Write ``df`` once to a fresh folder below the shared folder and read it
     back. Later steps then read files instead of recomputing the plan (for

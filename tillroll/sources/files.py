@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,12 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     return nullify_sentinels(df, list(null_tokens) + [""], text)
 
 
+def parse_json(column: str, schema: T.DataType | str) -> Column:
+    """The column's JSON text by ``schema``; text that is not such JSON fails the job."""
+    return F.coalesce(F.from_json(column, schema, {"mode": "FAILFAST"}),
+                      F.raise_error(F.lit(f"{column} holds no JSON value")))
+
+
 def read_column_json(spark: SparkSession, paths: str | Sequence[str],
                      columns: Sequence[str], id_col: str = "index") -> DataFrame:
     """Read JSON documents mapping each column name to {row id: value}.
@@ -48,15 +54,16 @@ def read_column_json(spark: SparkSession, paths: str | Sequence[str],
     there. Rows of different documents never merge, even with the same id.
 
     Each document is parsed by one task; the cells are then regrouped by
-    (document, row id) with one shuffle.
+    (document, row id) with one shuffle. A document that is blank, cut off or
+    otherwise not JSON of either form fails the job; a file of no bytes holds none.
     """
     docs = (spark.read.text(list(paths) if not isinstance(paths, str) else paths,
                             wholetext=True)
             .select(F.col("_metadata.file_path").alias("_doc"), F.col("value")))
-    is_records = F.ltrim("value").startswith("[")
+    is_records = F.col("value").rlike(r"\A\s*\[")
 
     by_column = (docs.where(~is_records)
-                 .select("_doc", F.explode(F.from_json(
+                 .select("_doc", F.explode(parse_json(
                      "value", "map<string, map<string, string>>")).alias("_column", "_cells"))
                  .select("_doc", "_column", F.explode("_cells").alias("_row", "_value")))
     cells = (by_column.groupBy("_doc", "_row")
@@ -66,7 +73,7 @@ def read_column_json(spark: SparkSession, paths: str | Sequence[str],
                                 *[F.col(c).cast("string").alias(c) for c in columns])
 
     records = (docs.where(is_records)
-               .select(F.explode(F.from_json("value", "array<map<string, string>>")).alias("r"))
+               .select(F.explode(parse_json("value", "array<map<string, string>>")).alias("r"))
                .select(F.col("r")[id_col].cast("long").alias(id_col),
                        *[F.col("r")[c].alias(c) for c in columns]))
     return from_columns.unionByName(records)

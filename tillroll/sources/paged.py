@@ -47,16 +47,16 @@ def _column_spans(header: str) -> list[tuple[str, int, int | None]]:
 
 
 def fixed_width_text_pages(content: bytes, encoding: str = "utf-8") -> Iterator[Page]:
-    """Decode a text document: pages split by form feeds, the first non-empty
-    line of a page is its header, cells sit under their header names. Blank
-    cells are None; spaces inside a cell are kept."""
+    """Decode a text document: pages split by form feeds, every line ended by a line
+    break. The first line of a page is its header and cells sit under its names.
+    Blank cells are None, also where a whole line is blank; spaces inside a cell
+    are kept. Text under a blank header has no name, so it fails."""
     text = content.decode(encoding)
     for raw_page in text.split(PAGE_BREAK):
-        lines = [ln for ln in raw_page.split("\n") if ln.strip()]
-        if not lines:
-            yield []
-            continue
+        lines = raw_page.removesuffix("\n").split("\n")
         spans = _column_spans(lines[0])
+        if not spans and any(line.strip() for line in lines):
+            raise ValueError("a page has text under a blank header")
         rows = []
         for line in lines[1:]:
             row = {}
@@ -106,12 +106,21 @@ def read_paged_tables(spark: SparkSession, paths: str | Sequence[str],
     decoded = files.select("path", "content").mapInPandas(_decode_batches(decoder), _DECODED)
     # Decode once: the rows feed several aggregations below.
     decoded = materialize(decoded, "paged-documents")
-    # Page numbers continue across documents, in path order: a running count
-    # of pages per document, over one row per document.
-    pages_per_doc = decoded.groupBy("path").agg(F.max("doc_page").alias("_pages"))
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pages_per_doc.select(
-        "path", F.coalesce(F.sum("_pages").over(before), F.lit(0)).alias("_page_offset"))
+    # Page numbers continue across documents, in path order. Documents are dealt to
+    # ranges of paths; pages are summed per range, then inside each range. The
+    # range numbers are stored, as they could differ if worked out again.
+    pages = materialize(
+        decoded.groupBy("path").agg(F.max("doc_page").alias("_pages"))
+        .repartitionByRange("path").withColumn("_range", F.spark_partition_id()),
+        "paged-documents")
+    before = (Window.unboundedPreceding, -1)
+    ranges = pages.groupBy("_range").agg(F.sum("_pages").alias("_pages")).select(
+        "_range", F.coalesce(F.sum("_pages").over(Window.orderBy("_range").rowsBetween(*before)),
+                             F.lit(0)).alias("_range_offset"))
+    inside = Window.partitionBy("_range").orderBy("path").rowsBetween(*before)
+    offsets = (pages.withColumn("_inside", F.coalesce(F.sum("_pages").over(inside), F.lit(0)))
+               .join(ranges, on="_range", how="inner")
+               .select("path", (F.col("_range_offset") + F.col("_inside")).alias("_page_offset")))
     rows = (decoded.where(F.col("line") > 0)
             .join(offsets, on="path", how="inner")
             .select((F.col("_page_offset") + F.col("doc_page")).cast("int").alias("page"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.session import materialize
+from tillroll.sources.files import parse_json
 
 Fetch = Callable[[str, dict[str, str]], bytes]
 
@@ -77,7 +78,7 @@ def read_rest_records(spark: SparkSession, count_url: str, record_url_template:
     ``record_url_template`` holds ``{i}`` where the record number goes. The
     result has one row per record number, typed by ``schema``; a count of
     zero gives an empty table with those columns. A record request that keeps
-    failing fails the job. The responses are landed once below the shared
+    failing, or an answer that is not JSON, fails the job. The responses are landed once below the shared
     folder, so later steps never repeat the requests.
     """
     headers = dict(headers or {})
@@ -90,5 +91,5 @@ def read_rest_records(spark: SparkSession, count_url: str, record_url_template:
                              "record_number long, body string")
     # Fetch once: later steps read the landed bodies instead of asking again.
     bodies = materialize(bodies, "rest-records")
-    parsed = bodies.select("record_number", F.from_json("body", schema).alias("r"))
+    parsed = bodies.select("record_number", parse_json("body", schema).alias("r"))
     return parsed.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])

@@ -23,8 +23,20 @@ def new_version_path(base_dir: str, name: str) -> str:
 
 
 def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point catalog table ``name`` at the Parquet files in ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    """Point catalog table ``name`` at the Parquet files in ``path``.
+
+    A table with the same columns stays readable throughout. One with other columns,
+    or with files of its own that the catalog would delete with it, is kept under a
+    new name, ``<name>_before_<id>``, and the name is free for a moment.
+    """
+    if spark.catalog.tableExists(name):
+        same = spark.table(name).schema == spark.read.parquet(path).schema
+        if same and spark.catalog.getTable(name).tableType == "EXTERNAL":
+            location = path.replace("'", "\\'")
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"ALTER TABLE `{name}` RENAME TO `{name}_before_{uuid.uuid4().hex[:12]}`")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 

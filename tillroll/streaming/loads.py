@@ -7,9 +7,9 @@ job restarts where it left off without losing or repeating rows.
 
 * Appends (fact lines, sale times) go to a file sink, which commits each
   micro-batch exactly once.
-* Running totals keep their sums in the stream's state store and publish the
-  complete totals after every micro-batch into a folder named by batch id
-  and attempt; readers take the newest batch. Nothing is overwritten.
+* Running totals keep their sums in the stream's state store. After every
+  micro-batch the complete totals are written as a new version of a named table,
+  which points at it only once the write has finished. Nothing is overwritten.
 
 No watermark is set: a late sale still adds to its month, and the state is
 bounded by the number of groups (store types, or months), not by the rows.
@@ -17,7 +17,6 @@ bounded by the number of groups (store types, or months), not by the rows.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas as S
 from tillroll.functions.money import line_total, money_total
 from tillroll.plans import cleaners as C
-from tillroll.session import materialize
+from tillroll.sources.tables import replace_table
 
 
 def read_batches(spark: SparkSession, source_dir: str, table: str,
@@ -78,65 +77,54 @@ def load_dates_stream(spark: SparkSession, source_dir: str, target_dir: str,
     return spark.read.parquet(target_dir)
 
 
-def _publish_epochs(target_dir: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(
-            f"{target_dir}/epoch={epoch_id:012d}/attempt={attempt}")
-    return write
-
-
-def latest_totals(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The totals published by the newest micro-batch."""
-    published = spark.read.parquet(target_dir)
-    newest = published.agg(F.max("epoch")).scalar()
-    in_newest = published.where(F.col("epoch") == newest)
-    first_attempt = in_newest.agg(F.min("attempt")).scalar()
-    return in_newest.where(F.col("attempt") == first_attempt).drop("epoch", "attempt")
+def _once(spark: SparkSession, df: DataFrame, name: str, base_dir: str) -> DataFrame:
+    """``df`` as it was when the stream first started, kept as a named table."""
+    return spark.table(name) if spark.catalog.tableExists(name) else replace_table(df, name, base_dir)
 
 
 def running_totals(spark: SparkSession, lines: DataFrame, keys: list[str],
-                   target_dir: str, checkpoint_dir: str) -> DataFrame:
+                   table: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
     """Keep revenue and line counts per ``keys`` over a stream of joined
-    lines; publish the complete totals after each micro-batch."""
+    lines; publish the complete totals as ``table`` after each micro-batch."""
     totals = (lines.groupBy(*keys)
               .agg(F.sum(line_total("product_quantity", "product_price")).alias("_sales"),
                    F.count(F.lit(1)).alias("order_lines"))
               .select(*keys, money_total(F.col("_sales")).alias("total_sales"), "order_lines"))
     query = (totals.writeStream.outputMode("complete")
-             .foreachBatch(_publish_epochs(target_dir))
+             .foreachBatch(lambda totals, _: replace_table(totals, table, target_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
     _run(query)
-    return latest_totals(spark, target_dir)
+    spark.catalog.refreshTable(table)  # the stream wrote it in a session of its own
+    return spark.table(table)
 
 
 def revenue_by_store_type_stream(spark: SparkSession, source_dir: str, stores: DataFrame,
-                                 products: DataFrame, target_dir: str, checkpoint_dir: str,
-                                 files_per_batch: int | None = None) -> DataFrame:
+                                 products: DataFrame, table: str, target_dir: str,
+                                 checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running revenue and lines per store type as order lines arrive.
 
-    ``stores`` and ``products`` are the cleaned dimensions; they are written
-    once before the stream starts, so micro-batches join files rather than
-    re-cleaning the dimensions.
+    ``stores`` and ``products`` are the cleaned dimensions. They are written when the
+    stream first starts, and restarts go on with them. ``table`` names the totals; the
+    session's catalog has to outlive a restart.
     """
-    store_types = materialize(stores.select("store_code", "store_type"), "stream-dimension")
-    prices = materialize(products.select("product_code", "product_price"), "stream-dimension")
+    store_types = _once(spark, stores.select("store_code", "store_type"), f"{table}_stores", target_dir)
+    prices = _once(spark, products.select("product_code", "product_price"), f"{table}_prices", target_dir)
     lines = (C.clean_orders(read_batches(spark, source_dir, S.ORDERS, files_per_batch))
              .join(store_types, on="store_code", how="inner")
              .join(prices, on="product_code", how="inner"))
-    return running_totals(spark, lines, ["store_type"], target_dir, checkpoint_dir)
+    return running_totals(spark, lines, ["store_type"], table, target_dir, checkpoint_dir)
 
 
 def monthly_revenue_stream(spark: SparkSession, source_dir: str, dates: DataFrame,
-                           products: DataFrame, target_dir: str, checkpoint_dir: str,
+                           products: DataFrame, table: str, target_dir: str, checkpoint_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Running revenue and lines per sale year and month as order lines
     arrive, however late a line comes."""
-    months = materialize(dates.select("date_uuid", "year", "month"), "stream-dimension")
-    prices = materialize(products.select("product_code", "product_price"), "stream-dimension")
+    months = _once(spark, dates.select("date_uuid", "year", "month"), f"{table}_dates", target_dir)
+    prices = _once(spark, products.select("product_code", "product_price"), f"{table}_prices", target_dir)
     lines = (C.clean_orders(read_batches(spark, source_dir, S.ORDERS, files_per_batch))
              .join(months, on="date_uuid", how="inner")
              .join(prices, on="product_code", how="inner"))
-    return running_totals(spark, lines, ["year", "month"], target_dir, checkpoint_dir)
+    return running_totals(spark, lines, ["year", "month"], table, target_dir, checkpoint_dir)
