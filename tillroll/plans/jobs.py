@@ -135,22 +135,16 @@ def conform_star_schema(spark: SparkSession, folder: str) -> DataFrame:
                                for s in S.STAR_TABLES)
 
 
-def _keyed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The star tables by name, with cards as they are before they are numbered."""
-    star = Star(spark, folder)
-    return star.tables() | {S.DIM_CARDS.name: star.unnumbered_cards}
-
-
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null or repeated keys of the five cleaned dimensions."""
-    tables = _keyed_tables(spark, folder)
+    tables = Star(spark, folder).keyed_tables()
     return integrity.union_all(integrity.key_violations(tables[s.name], s.name, s.key)
                                for s in S.DIMENSIONS)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact key values with no row in their dimension."""
-    tables = _keyed_tables(spark, folder)
+    tables = Star(spark, folder).keyed_tables()
     fact = tables[S.FACT.name]
     return integrity.union_all(integrity.orphan_keys(fact, column, tables[dim.name], dim.key)
                                for column, dim in S.FOREIGN_KEYS)

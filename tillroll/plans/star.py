@@ -95,3 +95,7 @@ class Star:
             S.FACT.name: self.orders,
             S.DIM_DATES.name: self.dates,
         }
+
+    def keyed_tables(self) -> dict[str, DataFrame]:
+        """The star tables by name, with cards as they are before they are numbered."""
+        return self.tables() | {S.DIM_CARDS.name: self.unnumbered_cards}
