@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows converted at once.
+ROWS = 1000
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One corpus table, stored as ``<name>.parquet`` below ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -18,13 +22,13 @@ def map_rows(
     rows: DataFrame, columns: list[str], schema: str,
     convert: Callable[[pd.DataFrame], pd.DataFrame],
 ) -> DataFrame:
-    """Apply ``convert`` to each Arrow batch of the named columns only, so that
-    no other column is read or sent to Python."""
+    """Apply ``convert`` to the named columns only, a few rows at a time, so that no
+    other column is read or sent to Python and results stay small in memory."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield convert(batch)
+            for start in range(0, len(batch), ROWS):
+                yield convert(batch.iloc[start:start + ROWS].reset_index(drop=True))
 
     return rows.select(*[F.col(f"`{name}`") for name in columns]).mapInPandas(run, schema)
 

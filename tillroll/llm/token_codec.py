@@ -169,7 +169,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str | None = None) -> DataFra
 
 
 def encode_checked(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """Ids of every text; the job fails if any text does not decode to its own bytes."""
+    """Ids of every text, packed as in ``encode_texts``; the job fails if any text does not decode to its own bytes."""
     rank_file = rank_file or default_rank_file()
     codec = _codec(docs.sparkSession, rank_file)
 
@@ -181,10 +181,10 @@ def encode_checked(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
                 raise ValueError(f"document {doc_id} does not decode to its own text")
         return pd.DataFrame({
             "doc_id": batch["doc_id"], "n_tokens": [len(i) // 4 for i in ids],
-            "ids": [np.frombuffer(i, "<u4").astype(np.int32) for i in ids],
+            "ids": ids,
         })
 
-    return map_rows(docs, ["doc_id", "text"], "doc_id long, n_tokens long, ids array<int>", convert)
+    return map_rows(docs, ["doc_id", "text"], "doc_id long, n_tokens long, ids binary", convert)
 
 
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Pre-token counts remembered by one Python worker; the memory is emptied when full.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def byte_symbols() -> list[str]:
