@@ -26,7 +26,7 @@ LONGEST = 4
 #: Texts per language that the model is fitted on, about.
 TEXTS_PER_LANGUAGE = 1500
 #: Characters hashed at once, which bounds the memory of a task.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 _LETTER = regex.compile(r"\p{L}")
 _ODD = np.uint32(0x9E3779B1)

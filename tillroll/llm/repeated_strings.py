@@ -33,7 +33,7 @@ LENGTH, PART = 100, 24
 #: Strings that can share one part.
 REACH = LENGTH - PART + 1
 #: Bytes hashed at once, and bytes of a shard for a suffix array.
-BLOCK, SHARD = 1 << 21, 1 << 21
+BLOCK, SHARD = 1 << 20, 1 << 20
 #: Bytes of windows of one part above which its strings are compared by hash.
 WIDE = 1 << 24
 #: Bit of a window's place that marks it as a repeat of an earlier one.
