@@ -148,11 +148,8 @@ def count_tokens(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def document_token_counts(
-    spark: SparkSession, folder: str, tokenizer_dir: str | None = None,
-) -> DataFrame:
-    """Token counts of all documents under the 50k-entry English vocabulary."""
-    tokenizers = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return count_tokens(
-        read_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json",
-    )
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents under the 50k-entry English vocabulary, read from the
+    folder named by TOKENIZER_DIR."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(read_table(spark, folder, "documents"), vocabulary)
