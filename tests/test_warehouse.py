@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from tillroll import schemas as S
 from tillroll.plans import warehouse
+from tillroll.plans.star import Star
 
 
 def test_build_twice_gives_identical_tables(spark, tiny, scratch_dir):
@@ -29,3 +30,25 @@ def test_landing_keeps_every_row(spark, tiny, scratch_dir):
     counts = {r.table_name: r.row_count for r in
               warehouse.land_raw(spark, sources, scratch_dir).collect()}
     assert counts == {warehouse.LANDED_TABLES[n]: sources[n].count() for n in S.RAW_TABLES}
+
+
+def test_keyed_load_holds_its_keys(spark, odd, scratch_dir):
+    def load():
+        outcomes = warehouse.load_keyed_star(spark, Star(spark, odd), scratch_dir)
+        return sorted(map(tuple, outcomes.groupBy("table_name", "outcome").count().collect()))
+
+    counts = load()
+    snapshot = {spec.name: spark.table(spec.name).count() for spec in S.STAR_TABLES}
+    fact = spark.table(S.FACT.name)
+    for key, spec in S.FOREIGN_KEYS:
+        dimension = spark.table(spec.name)
+        assert dimension.columns == spec.columns
+        assert dimension.where(f"{key} is null").isEmpty()
+        assert dimension.select(key).distinct().count() == dimension.count()
+        assert fact.where(f"{key} is not null").join(dimension, key, "left_anti").isEmpty()
+    for name, outcome, count in counts:
+        where = name if outcome == "loaded" else f"{name}_set_aside"
+        rows = spark.table(where)
+        assert count == (rows if outcome == "loaded" else rows.where(f"outcome = '{outcome}'")).count()
+    assert load() == counts
+    assert {spec.name: spark.table(spec.name).count() for spec in S.STAR_TABLES} == snapshot

@@ -85,6 +85,34 @@ def test_new_revenue_reports(t):
         (2, "t3", dt.datetime(2020, 12, 31, 23, 30), dt.datetime(2021, 1, 1, 1), 5_400_000_000)]
 
 
+def test_customer_retention(spark):
+    dates = spark.createDataFrame(
+        [("d0", "2019"), ("d1", "2020"), ("d2", "2021"), ("d3", "21"), ("d4", None)], "date_uuid string, year string")
+    orders = spark.createDataFrame(
+        [("u1", "d0"), ("u1", "d0"), ("u1", "d2"), ("u2", "d0"), ("u3", "d1"), ("u3", "d3"), (None, "d0"),
+         ("u4", "d4"), ("u5", "d9")], "user_uuid string, date_uuid string")
+    assert rows(R.customer_retention(orders, dates)) == [
+        (2019, 2019, 2, 1.0), (2019, 2021, 1, 0.5), (2020, 2020, 1, 1.0)]
+
+
+def test_frequent_product_pairs(spark):
+    orders = spark.createDataFrame(
+        [("u1", "A"), ("u1", "B"), ("u1", "B"), ("u2", "B"), ("u2", "A"), ("u2", "a"), ("u3", "A"), ("u4", "C"),
+         (None, "C"), ("u4", None)], "user_uuid string, product_code string")
+    # Four customers; A has three buyers, B two, the others one each.
+    assert rows(R.frequent_product_pairs(orders, one_in=2)) == [("A", "B", 2, 8 / 6)]
+    assert rows(R.frequent_product_pairs(orders)) == [
+        ("A", "B", 2, 8 / 6), ("A", "a", 1, 4 / 3), ("B", "a", 1, 2.0)]
+    assert rows(R.frequent_product_pairs(orders.where("false"))) == []
+
+
+def test_unsold_weight_class_keeps_its_row(spark):
+    products = spark.createDataFrame([("A", "Light"), ("B", "Heavy"), ("B", "Heavy")],
+                                     "product_code string, weight_class string")
+    orders = spark.createDataFrame([("B", 2), ("B", None), ("Z", 1)], "product_code string, product_quantity smallint")
+    assert rows(R.units_by_weight_class(orders, products)) == [("Heavy", 4, 4), ("Light", 0, 0)]
+
+
 def test_other_reports(t):
     o, s, p, d, u = t["orders"], t["stores"], t["products"], t["dates"], t["users"]
     assert sorted(rows(R.users_without_orders(u, o)), key=str) == [(3, "u3", dt.date(2019, 9, 9)), (4, None, None)]

@@ -67,6 +67,34 @@ def orphan_keys(fact: DataFrame, key: str, dimension: DataFrame,
             .select(F.lit(key).alias("key_column"), "key_value", "order_lines"))
 
 
+def key_outcomes(df: DataFrame, key: str, id_col: str = "index") -> DataFrame:
+    """The rows with an ``outcome``: 'no_key' without a key, 'superseded' where another row
+    of the same key has a greater id, else 'loaded'.
+
+    Only keys held by several rows are joined back, so that a table with few of them is
+    not shuffled whole.
+    """
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+                .agg(F.max(id_col).alias("_latest"), F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1).drop("_rows"))
+    outcome = (F.when(F.col(key).isNull(), "no_key")
+               .when(F.col(id_col) < F.col("_latest"), "superseded").otherwise("loaded"))
+    return (df.join(repeated, on=F.col(key) == F.col("_key"), how="left")
+            .select(*df.columns, outcome.alias("outcome")))
+
+
+def reference_outcomes(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The fact rows with an ``outcome``: 'orphan' where a key is not null and not in its
+    dimension, else 'loaded'. ``dimensions`` maps key columns to tables that hold them."""
+    judged, orphans = fact, []
+    for key, dimension in dimensions.items():
+        orphans.append(f"_no_{key}")
+        missing = orphan_keys(fact, key, dimension).select(F.col("key_value").alias(orphans[-1]))
+        judged = judged.join(missing, on=F.col(key) == F.col(orphans[-1]), how="left")
+    outcome = F.when(F.coalesce(*orphans).isNotNull(), "orphan").otherwise("loaded")
+    return judged.select(*fact.columns, outcome.alias("outcome"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), list(frames))

@@ -248,6 +248,15 @@ def users_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     return R.users_without_orders(s.users, s.orders)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return R.customer_retention(s.orders, s.dates)
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return R.frequent_product_pairs(Star(spark, folder).orders)
+
+
 def units_by_weight_class(spark: SparkSession, folder: str) -> DataFrame:
     s = Star(spark, folder)
     return R.units_by_weight_class(s.orders, s.products)
@@ -356,3 +365,8 @@ def revenue_by_year_month_totals(spark: SparkSession, folder: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, conform, check and publish the six star tables; rows per table."""
     return warehouse.build_warehouse(spark, folder)
+
+
+def load_keyed_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star tables with valid keys only; the outcome of every cleaned row."""
+    return warehouse.load_keyed_star(spark, Star(spark, folder))

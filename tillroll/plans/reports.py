@@ -289,11 +289,64 @@ def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
             .select("index", "user_uuid", "join_date"))
 
 
+def customer_retention(orders: DataFrame, dates: DataFrame) -> DataFrame:
+    """How many of the customers who first bought in one year bought in each later year.
+
+    Lines without a customer or a four-digit year are left out. Each customer is reduced
+    to the set of their years on every task, so repeated lines cost nothing to shuffle.
+    """
+    lines = _lines(orders.where(F.col("user_uuid").isNotNull()), (dates, "date_uuid", ["year"]))
+    years = (lines.where(F.col("year").rlike(r"^[0-9]{4}\z"))
+             .groupBy("user_uuid").agg(F.collect_set(F.col("year").cast("int")).alias("_years")))
+    per = (years.select(F.array_min("_years").alias("cohort_year"),
+                        F.explode("_years").alias("sale_year"))
+           .groupBy("cohort_year", "sale_year").agg(F.count(F.lit(1)).alias("customers")))
+    # Everyone in a cohort bought in its first year, which therefore has the most customers.
+    cohort = F.max("customers").over(Window.partitionBy("cohort_year"))
+    return (per.withColumn("retention", F.col("customers") / cohort)
+            .orderBy("cohort_year", "sale_year"))
+
+
+def frequent_product_pairs(orders: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Pairs of products that at least one in ``one_in`` customers bought both of, and their
+    lift: how many times more customers that is than if the two sold independently.
+
+    A pair can only be that frequent if both products are. Rarer products are taken out
+    first, which leaves at most ``one_in`` times the mean number of products per customer,
+    however many products or customers there are. Pairs are counted on each task before
+    the counts are shuffled.
+    """
+    baskets = (orders.where(F.col("user_uuid").isNotNull() & F.col("product_code").isNotNull())
+               .groupBy("user_uuid").agg(F.collect_set("product_code").alias("_basket")))
+    everyone = baskets.agg(F.count(F.lit(1))).scalar()
+    bought = baskets.select("user_uuid", F.explode("_basket").alias("product_code"))
+    buyers = (bought.groupBy("product_code").agg(F.count(F.lit(1)).alias("_buyers"))
+              .where(F.col("_buyers") * one_in >= everyone))
+    frequent = (bought.join(buyers.select("product_code"), on="product_code", how="left_semi")
+                .groupBy("user_uuid").agg(F.array_sort(F.collect_list("product_code")).alias("_basket")))
+    firsts = frequent.select("_basket", F.posexplode("_basket").alias("_place", "product_a"))
+    pairs = (firsts.select("product_a", F.explode(F.slice("_basket", F.col("_place") + 2, F.size("_basket")))
+                           .alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
+             .where(F.col("customers") * one_in >= everyone))
+    for side in ("a", "b"):
+        pairs = pairs.join(buyers.select(F.col("product_code").alias(f"product_{side}"),
+                                         F.col("_buyers").alias(f"_{side}")), on=f"product_{side}")
+    lift = F.col("customers").cast("double") * everyone / (F.col("_a").cast("double") * F.col("_b"))
+    return (pairs.select("product_a", "product_b", "customers", lift.alias("lift"))
+            .orderBy(_desc("customers"), "product_a", "product_b"))
+
+
 def units_by_weight_class(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines and units sold per product weight class."""
-    lines = _lines(orders, (products, "product_code", ["weight_class"]))
-    return (lines.groupBy("weight_class")
-            .agg(F.count(F.lit(1)).alias("order_lines"), _units().alias("units"))
+    """Order lines and units sold per product weight class; 0 for a class never sold."""
+    sold = (orders.groupBy("product_code")
+            .agg(F.count(F.lit(1)).alias("order_lines"), _units().alias("units")))
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    return (products.select("product_code", "weight_class").join(sold, on="product_code", how="left")
+            .groupBy("weight_class").agg(total("order_lines"), total("units"))
             .orderBy(_asc("weight_class")))
 
 

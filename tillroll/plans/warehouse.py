@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas as S
 from tillroll.operators import integrity
 from tillroll.plans.star import Star
-from tillroll.session import shared_dir
+from tillroll.session import run_folder, shared_dir
 from tillroll.sources.tables import publish_table, write_versions
 
 # Raw landing table for each source.
@@ -85,3 +85,31 @@ def build_warehouse(spark: SparkSession, folder: str, base_dir: str | None = Non
     """Build the star schema from the raw tables landed below ``folder``."""
     return build_star(spark, Star(spark, folder), base_dir)
 
+
+
+def load_keyed_star(spark: SparkSession, star: Star, base_dir: str | None = None) -> DataFrame:
+    """Publish the six star tables with only the rows that keep their keys valid.
+
+    Dimension rows without a key, or with the key of a later row, and order lines that
+    refer to no dimension row are set aside: they go, whole and with their outcome, to
+    ``<table>_set_aside``. Joining a dimension therefore never multiplies order lines.
+    The tables replace those of :func:`build_star`. Returns ``table_name``, ``row_id``
+    and ``outcome`` of every cleaned row.
+    """
+    base = base_dir or default_base(spark, "star")
+    tables, scratch = star.tables(), run_folder(spark, "judged")
+    paths = write_versions({spec.name: integrity.key_outcomes(tables[spec.name], spec.key)
+                            for spec in S.DIMENSIONS}, scratch)
+    judged = {name: spark.read.parquet(path) for name, path in paths.items()}
+    held = {key: judged[spec.name].where("outcome = 'loaded'") for key, spec in S.FOREIGN_KEYS}
+    facts = write_versions(
+        {S.FACT.name: integrity.reference_outcomes(tables[S.FACT.name], held)}, scratch)
+    judged[S.FACT.name] = spark.read.parquet(facts[S.FACT.name])
+
+    parts = {name: df.where("outcome = 'loaded'").drop("outcome") for name, df in judged.items()}
+    parts |= {f"{name}_set_aside": df.where("outcome != 'loaded'") for name, df in judged.items()}
+    for name, path in write_versions(parts, base).items():
+        publish_table(spark, name, path)
+    return integrity.union_all(
+        df.select(F.lit(name).alias("table_name"), F.col("index").alias("row_id"), "outcome")
+        for name, df in judged.items())
