@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from tillroll.llm.near_duplicates import (
-    connected, keep_one_of_each, near_duplicates, prob_minhash, shingles,
+    connected, keep_one_of_each, link_groups, near_duplicates, prob_minhash, shingles,
 )
 
 
@@ -57,6 +57,18 @@ def test_classes_equal_all_pairs(documents):
     assert kept.columns == docs.columns
 
 
+def test_links_between_texts_with_other_links_are_found(spark):
+    # Only neighbours in this order are alike, and both middle ones of each four are
+    # first linked to an outer one.
+    order = [0, 2, 3, 1, 4, 6, 7, 5, 8, 10, 11, 9]
+    members = spark.createDataFrame([(1, k, 12) for k in order], "key long, doc_id long, n long")
+    sets = spark.createDataFrame(
+        [(k, bytearray(np.arange(10 * at, 10 * at + 100, dtype=np.uint64).tobytes()))
+         for at, k in enumerate(order)], "doc_id long, shingles binary")
+    found = dict(map(tuple, connected(link_groups(members, sets)).collect()))
+    assert found == {k: 0 for k in range(1, 12)}
+
+
 def test_repeated_rows_and_empty_table(documents):
     found = near_duplicates(documents([(2, "one two"), (2, "one two"), (1, "three")])).collect()
     assert sorted(map(tuple, found)) == [(1, 1), (2, 2)]

@@ -7,10 +7,12 @@ can be the earliest. Two texts agree on a register with their probability Jaccar
 similarity. Texts that agree on a whole band of registers are candidates, and links
 are made where the sets of shingles overlap by the wanted similarity.
 
-A band value can be shared by very many texts, so not all pairs are compared. In each
-large group the texts are compared with the most central one, which takes part in the
-most and largest groups; what is not linked yet is compared with the next most central
-one, and so on until a round finds no link. Small groups are compared in full.
+A band value can be shared by very many texts, so pairs that are already in one class
+are not compared. In each large group the texts are first compared with a central one,
+which takes part in the most and largest groups. Classes are then joined, and groups
+that still span several go on with ever more central texts, until each group is one class
+or all its pairs from different classes have been compared. Small groups are compared
+in full.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 20, 5
 #: Groups up to this size are compared in full.
 SMALL_GROUP = 8
-#: Central texts that each larger group is compared with at least.
-FEWEST_HUBS = 4
+#: How many times more central texts a larger group is compared with in each round.
+MORE_HUBS = 16
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -125,7 +127,8 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def link_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the texts of each group whose shingle sets are alike enough.
+    """Links that join the same texts, directly or not, as all pairs within groups whose
+    shingle sets are alike enough.
 
     ``members`` has ``key``, ``doc_id`` and the group's size ``n``; ``sets`` the
     documents' shingles. Returns columns ``a`` and ``b``.
@@ -155,28 +158,34 @@ def link_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
     links = materialize(alike(pairs.select("a", "b").distinct()), "links")
 
     central = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    rest = materialize(members.where(F.col("n") > SMALL_GROUP).join(central, "doc_id").select(
-        "key", "doc_id", "weight", F.lit(True).alias("open"), F.lit(False).alias("used")), "groups")
-    done = rest.isEmpty()
-    hubs_tried = 0
-    while not done:
-        hubs = rest.where("not used").groupBy("key").agg(F.max(
-            F.struct("weight", (-F.col("doc_id")).alias("id"), "open")).alias("hub")
-        ).select("key", (-F.col("hub.id")).alias("hub"), F.col("hub.open").alias("hub_open"))
-        spokes = rest.join(hubs, "key").where("doc_id != hub and (open or hub_open)")
+    rest = members.where(F.col("n") > SMALL_GROUP).join(central, "doc_id") \
+        .select("key", "doc_id", "weight")
+    classes = links.select(F.col("a").alias("doc_id"), F.col("b").alias("first"))
+    found, hubs_each = links, 1
+    while True:
+        if not found.isEmpty():
+            classes = connected(links)
+            links = classes.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+        rest = rest.join(classes, "doc_id", "left").select(
+            "key", "doc_id", "weight", F.coalesce("first", "doc_id").alias("class"))
+        split = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
+            .where("low < high")
+        rest = materialize(rest.join(split, "key", "left_semi"), "groups")
+        if rest.isEmpty():
+            return links
+        # The most central text of each share of the group.
+        hubs = rest.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("part")).agg(
+            F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "class")).alias("hub")
+        ).select("key", (-F.col("hub.id")).alias("hub"), F.col("hub.class").alias("hub_class"))
+        spokes = rest.join(hubs, "key").where("class != hub_class")
         found = materialize(alike(spokes.select(
             F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"),
         ).distinct()), "links")
         links = links.unionByName(found)
-        hubs_tried += 1
-        done = hubs_tried >= FEWEST_HUBS and found.isEmpty()
-        if not done:
-            linked = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct() \
-                .withColumn("linked", F.lit(True))
-            rest = materialize(rest.join(hubs, "key").join(linked, "doc_id", "left").select(
-                "key", "doc_id", "weight", F.expr("open and linked is null").alias("open"),
-                F.expr("used or doc_id = hub").alias("used")), "groups")
-    return links
+        # A hub has now been compared with all of its group.
+        rest = rest.join(hubs.select("key", F.col("hub").alias("doc_id")), ["key", "doc_id"], "left_anti") \
+            .select("key", "doc_id", "weight")
+        hubs_each *= MORE_HUBS
 
 
 def near_duplicates(
