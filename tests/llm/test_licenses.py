@@ -18,11 +18,13 @@ def plain(text, share=0.8):
         if words[k:k + len(phrase.split())] == phrase.split()
     ]
     labels = {label for _, label in starts}
-    for line in lower(text).split("\n"):
-        for label, notice in LICENSE_NOTICES:
-            wanted = set(WORD.findall(lower(notice)))
-            if len(wanted & set(WORD.findall(line))) >= share * len(wanted) - 1e-9:
-                labels.add(label)
+    lines = [WORD.findall(line) for line in lower(text).split("\n")]
+    for label, notice in LICENSE_NOTICES:
+        wanted = WORD.findall(lower(notice))
+        runs = [words[k:k + len(wanted)] for k in range(len(words))]
+        wanted = set(wanted)
+        if any(len(wanted & set(block)) >= share * len(wanted) - 1e-9 for block in lines + runs):
+            labels.add(label)
     at = [k for k, _ in starts]
     return (len(words), len(at), min(at, default=None), max(at, default=None),
             ",".join(sorted({label for _, label in starts})), ",".join(sorted(labels)))
@@ -47,6 +49,17 @@ def test_scan_equals_a_plain_pass(documents):
         assert (found[k].score > 0) == bool(found[k].labels)
 
 
+def test_wrapped_notices_are_found(documents):
+    texts = [
+        " * Redistribution and use in source and binary forms, with or without\n"
+        " * modification, are permitted provided that the following conditions\n * are met:",
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "# of this software and associated documentation files (the \"Software\"), to deal",
+    ]
+    found = {row.doc_id: row.labels for row in scan_licenses(documents(list(enumerate(texts)))).collect()}
+    assert found == {0: "bsd", 1: "mit"}
+
+
 def test_repeated_rows_and_empty_table(documents):
     assert scan_licenses(documents([(1, "mit license")] * 3)).count() == 3
     assert scan_licenses(documents([])).count() == 0

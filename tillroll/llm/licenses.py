@@ -1,16 +1,18 @@
 """Licence notices in texts, by an exact set-similarity join with known notices.
 
-Each line of a text is a block. A block matches a notice when it holds at least
-the wanted share of the notice's distinct words. Words are ordered from rare to
-common over the whole corpus, so most blocks are ruled out by a few rare words;
-length and position bounds rule out most of the rest before sets are compared.
+Each line of a text is a block, and so is each run of as many words as a notice has,
+since notices are often wrapped over several lines. A block matches a notice when it
+holds at least the wanted share of the notice's distinct words. Words are ordered from
+rare to common over the whole corpus, so most texts are ruled out by a few rare words;
+length and position bounds rule out most of the rest before sets are compared. Only
+notices that the text as a whole could match are sought in its blocks.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -65,31 +67,62 @@ class NoticeIndex:
                 key=lambda word: (counts.get(word, 0), word),
             ))
         }
-        self.notices, self.prefixes = [], defaultdict(list)
+        self.notices, self.lengths, self.prefixes = [], [], defaultdict(list)
         for number, (label, notice) in enumerate(notices):
             words = sorted(self.order[word] for word in set(fold(notice).split()))
             needed = max(1, math.ceil(share * len(words) - 1e-9))
             self.notices.append((label, frozenset(words), needed))
+            self.lengths.append(len(fold(notice).split()))
             for at, word in enumerate(words[:len(words) - needed + 1]):
                 self.prefixes[word].append((number, at))
         places = {place: word for word, place in self.order.items()}
         self.rare = frozenset(places[place] for place in self.prefixes)
 
-    def matches(self, block: bytes) -> Iterator[tuple[str, float]]:
-        """Label and contained share of every notice that the block matches."""
-        order = self.order
-        words = sorted({order[word] for word in block.split() if word in order})
+    def matches(self, text: str) -> Iterator[tuple[str, float]]:
+        """Label and largest contained share of every notice that some block matches."""
+        words = [self.order.get(word) for word in fold(text).split()]
+        if not (likely := list(self.candidates({word for word in words if word is not None}))):
+            return
+        lines = [{self.order.get(word) for word in fold(line).split()} for line in text.split("\n")]
+        for number in likely:
+            label, wanted, needed = self.notices[number]
+            common = max(
+                self.most_in_run(words, wanted, self.lengths[number]),
+                max(len(wanted & line) for line in lines))
+            if common >= needed:
+                yield label, common / len(wanted)
+
+    @staticmethod
+    def most_in_run(words: list[int | None], wanted: frozenset[int], length: int) -> int:
+        """Most distinct wanted words among ``length`` words in a row."""
+        most, held, run = 0, Counter(), deque()
+        for at, word in enumerate(words):
+            if word not in wanted:
+                continue
+            run.append((at, word))
+            held[word] += 1
+            while run[0][0] <= at - length:
+                gone = run.popleft()[1]
+                held[gone] -= 1
+                if not held[gone]:
+                    del held[gone]
+            most = max(most, len(held))
+        return most
+
+    def candidates(self, present: set[int]) -> Iterator[int]:
+        """Numbers of the notices of which the words hold the wanted share."""
+        words = sorted(present)
         seen = set()
         for at, word in enumerate(words):
             for number, place in self.prefixes.get(word, ()):
-                label, wanted, needed = self.notices[number]
+                _, wanted, needed = self.notices[number]
                 # Words before a first common one cannot be common as well.
                 most = 1 + min(len(words) - at, len(wanted) - place) - 1
                 if number in seen or len(words) < needed or most < needed:
                     continue
                 seen.add(number)
-                if (common := len(wanted.intersection(words))) >= needed:
-                    yield label, common / len(wanted)
+                if len(wanted & present) >= needed:
+                    yield number
 
 
 def word_frequencies(docs: DataFrame, words: set[bytes], text_column: str) -> dict[bytes, int]:
@@ -120,8 +153,8 @@ def scan_licenses(
     ``n_base`` counts the places where a phrase's words stand in a row, and
     ``first_word`` and ``last_word`` give the smallest and largest word position of
     these, from 0, or null. ``base_labels`` come from phrases; ``labels`` add those
-    of notices of which some line holds ``share`` of the distinct words. ``score`` is
-    the largest share held of a matched notice, 1 for a phrase, else 0.
+    of notices of which some line, or as many words in a row as the notice has, holds
+    ``share`` of the distinct words. ``score`` is the largest share held of a matched notice, 1 for a phrase, else 0.
 
     Null and empty texts have no words and no labels. Rows with repeated ids are
     judged on their own, an empty table gives an empty result, and other columns are
@@ -150,10 +183,9 @@ def scan_licenses(
                 base.add(labels_of[b" ".join(found[1].split())])
                 score = 1.0
         if not index.rare.isdisjoint(present):
-            for line in text.split("\n"):
-                for label, held in index.matches(fold(line)):
-                    labels.add(label)
-                    score = max(score, held)
+            for label, held in index.matches(text):
+                labels.add(label)
+                score = max(score, held)
         return (
             len(words), len(starts), starts[0] if starts else None,
             starts[-1] if starts else None, ",".join(sorted(base)),
