@@ -23,7 +23,9 @@ def plain(text, share=0.8):
         wanted = WORD.findall(lower(notice))
         runs = [words[k:k + len(wanted)] for k in range(len(words))]
         wanted = set(wanted)
-        if any(len(wanted & set(block)) >= share * len(wanted) - 1e-9 for block in lines + runs):
+        telling = wanted & {"apache", "general", "gnu", "mit", "mozilla", "nc", "sa"}
+        if any(len(wanted & set(block)) >= share * len(wanted) - 1e-9 and telling <= set(block)
+               for block in lines + runs):
             labels.add(label)
     at = [k for k, _ in starts]
     return (len(words), len(at), min(at, default=None), max(at, default=None),
@@ -60,6 +62,14 @@ def test_wrapped_notices_are_found(documents):
     assert found == {0: "bsd", 1: "mit"}
 
 
+def test_notices_get_their_own_label_only(documents):
+    texts = [notice for _, notice in LICENSE_NOTICES] + [
+        "Released under the BSD License", "Licensed under CC BY 4.0.",
+        "Licensed under the Educational Community License, Version 2.0"]
+    found = {row.doc_id: row.labels for row in scan_licenses(documents(list(enumerate(texts)))).collect()}
+    assert found == dict(enumerate([label for label, _ in LICENSE_NOTICES] + ["", "", ""]))
+
+
 def test_repeated_rows_and_empty_table(documents):
     assert scan_licenses(documents([(1, "mit license")] * 3)).count() == 3
     assert scan_licenses(documents([])).count() == 0

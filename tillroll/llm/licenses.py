@@ -2,10 +2,11 @@
 
 Each line of a text is a block, and so is each run of as many words as a notice has,
 since notices are often wrapped over several lines. A block matches a notice when it
-holds at least the wanted share of the notice's distinct words. Words are ordered from
-rare to common over the whole corpus, so most texts are ruled out by a few rare words;
-length and position bounds rule out most of the rest before sets are compared. Only
-notices that the text as a whole could match are sought in its blocks.
+holds at least the wanted share of the notice's distinct words, and all of those that
+tell licences apart, such as their names. Words are ordered from rare to common over
+the whole corpus, so most texts are ruled out by a few rare words; length and position
+bounds rule out most of the rest before sets are compared. Only notices that the text
+as a whole could match are sought in its blocks.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ LICENSE_NOTICES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 ]
+#: Words that tell licences apart: a match must hold those that its notice has.
+TELLING_WORDS = {b"apache", b"general", b"gnu", b"mit", b"mozilla", b"nc", b"sa"}
 
 #: Lower-cases A to Z and turns every other ASCII character but digits into a space.
 _FOLD = bytes(
@@ -75,6 +78,7 @@ class NoticeIndex:
             self.lengths.append(len(fold(notice).split()))
             for at, word in enumerate(words[:len(words) - needed + 1]):
                 self.prefixes[word].append((number, at))
+        self.telling = {self.order[word] for word in TELLING_WORDS if word in self.order}
         places = {place: word for word, place in self.order.items()}
         self.rare = frozenset(places[place] for place in self.prefixes)
 
@@ -86,15 +90,18 @@ class NoticeIndex:
         lines = [{self.order.get(word) for word in fold(line).split()} for line in text.split("\n")]
         for number in likely:
             label, wanted, needed = self.notices[number]
+            telling = wanted & self.telling
             common = max(
-                self.most_in_run(words, wanted, self.lengths[number]),
-                max(len(wanted & line) for line in lines))
+                self.most_in_run(words, wanted, telling, self.lengths[number]),
+                max((len(wanted & line) for line in lines if telling <= line), default=0))
             if common >= needed:
                 yield label, common / len(wanted)
 
     @staticmethod
-    def most_in_run(words: list[int | None], wanted: frozenset[int], length: int) -> int:
-        """Most distinct wanted words among ``length`` words in a row."""
+    def most_in_run(
+        words: list[int | None], wanted: frozenset[int], telling: frozenset[int], length: int,
+    ) -> int:
+        """Most distinct wanted words among ``length`` words in a row with all telling ones."""
         most, held, run = 0, Counter(), deque()
         for at, word in enumerate(words):
             if word not in wanted:
@@ -106,7 +113,8 @@ class NoticeIndex:
                 held[gone] -= 1
                 if not held[gone]:
                     del held[gone]
-            most = max(most, len(held))
+            if len(held) > most and telling <= held.keys():
+                most = len(held)
         return most
 
     def candidates(self, present: set[int]) -> Iterator[int]:
@@ -154,7 +162,7 @@ def scan_licenses(
     ``first_word`` and ``last_word`` give the smallest and largest word position of
     these, from 0, or null. ``base_labels`` come from phrases; ``labels`` add those
     of notices of which some line, or as many words in a row as the notice has, holds
-    ``share`` of the distinct words. ``score`` is the largest share held of a matched notice, 1 for a phrase, else 0.
+    ``share`` of the distinct words and all telling ones. ``score`` is the largest share held of a matched notice, 1 for a phrase, else 0.
 
     Null and empty texts have no words and no labels. Rows with repeated ids are
     judged on their own, an empty table gives an empty result, and other columns are
