@@ -90,7 +90,7 @@ def test_shared_tokens_are_never_too_few(spark):
     rows = [(k, np.unique(mix(np.array([1, 2, k + 10, k // 2 + 500], np.uint64)))) for k in range(50)]
     sets = spark.createDataFrame([(k, len(t), bytearray(t.tobytes())) for k, t in rows],
                                  "doc_id long, size long, tokens binary").repartition(3)
-    assert set(map(tuple, shared_tokens(sets).collect())) == {(k, 3) for k in range(50)}
+    assert set(map(tuple, shared_tokens(sets, groups=3).collect())) == {(k, 3) for k in range(50)}
 
 
 def test_repeated_rows_and_empty_table(documents):

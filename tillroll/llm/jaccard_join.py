@@ -9,6 +9,8 @@ block. Signature trees then find the pairs within blocks.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +43,25 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(span_hashes(prefix_hashes(joined), starts[:len(starts) - size + 1], ends[size - 1:]))
 
 
-def shared_tokens(sets: DataFrame) -> DataFrame:
-    """How many of each document's tokens another document has too (``doc_id``, ``shared``).
+def token_sets(texts: DataFrame) -> DataFrame:
+    """``doc_id``, the size of the text's shingle set, and its tokens as bytes."""
+
+    def convert(batch: pd.DataFrame) -> pd.DataFrame:
+        found = [shingle_set(text) for text in batch["text"]]
+        return pd.DataFrame({
+            "doc_id": batch["doc_id"], "size": [len(held) for held in found],
+            "tokens": [held.tobytes() for held in found]})
+
+    return map_rows(texts, ["doc_id", "text"], "doc_id long, size long, tokens binary", convert)
+
+
+def shared_tokens(sets: DataFrame, groups: int = 1) -> DataFrame:
+    """How many of each document's tokens another document has too (``doc_id``, ``shared``),
+    counted in the given number of groups of tokens.
 
     Tokens are compared by 32 of their bits within a group, so now and then one too many is
     counted, never one too few. A token that is common in a batch is sent once for it.
     """
-    groups = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // COUNTED
-
     def deal(batch: pd.DataFrame) -> pd.DataFrame:
         ids = batch["doc_id"].to_numpy(np.int64)
         tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint64)
@@ -92,11 +105,14 @@ def shared_tokens(sets: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.sum("shared").alias("shared"))
 
 
-def with_possible_partners(sets: DataFrame) -> DataFrame:
-    """The sets of which other documents hold enough tokens for a partner."""
-    enough = sets.select("doc_id", "size").join(shared_tokens(sets), "doc_id") \
-        .where(100 * F.col("shared") >= PERCENT * F.col("size"))
-    return materialize(sets.join(enough, "doc_id", "left_semi"), "sets")
+def with_possible_partners(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of ``sizes`` (``doc_id``, ``size``) of which other ones hold enough tokens for
+    a partner."""
+    groups = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // COUNTED
+    shared = shared_tokens(token_sets(texts.join(sizes, "doc_id", "left_semi")), groups)
+    return materialize(
+        sizes.join(shared, "doc_id").where(100 * F.col("shared") >= PERCENT * F.col("size"))
+        .select("doc_id", "size"), "sizes")
 
 
 def blocks(sets: DataFrame) -> DataFrame:
@@ -133,25 +149,25 @@ def join_alike(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     columns are not read.
     """
 
-    def convert(batch: pd.DataFrame) -> pd.DataFrame:
+    def describe(batch: pd.DataFrame) -> pd.DataFrame:
         found = [shingle_set(text) for text in batch["text"]]
         return pd.DataFrame({
             "doc_id": batch["doc_id"], "size": [len(held) for held in found],
-            "tokens": [held.tobytes() for held in found]})
+            "digest": [blake2b(held, digest_size=16).digest() for held in found]})
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    sets = map_rows(texts, ["doc_id", "text"], "doc_id long, size long, tokens binary", convert)
-    sets = materialize(sets.withColumn("digest", F.unhex(F.md5("tokens"))), "sets")
-    # Equal sets are one set with copies.
-    filled = sets.where("size > 0")
-    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = firsts.where("n > 1")
-    copies = filled.select("doc_id", "digest").join(copied, "digest").where("doc_id != first") \
-        .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    distinct = filled.join(firsts.select(F.col("first").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    # What only rejected documents hold is held by one document after the first pass.
-    likely = with_possible_partners(with_possible_partners(distinct.select("doc_id", "size", "tokens")))
-    members = likely.join(blocks(likely), "doc_id")
+    sets = materialize(
+        map_rows(texts, ["doc_id", "text"], "doc_id long, size long, digest binary", describe), "sizes")
+    # Equal sets are one set with copies. These tables are written, so that Spark knows
+    # whether they are small enough to be sent to the texts.
+    firsts = materialize(sets.where("size > 0").groupBy("digest", "size").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "firsts")
+    copied = materialize(firsts.where("n > 1").select("digest", F.col("doc_id").alias("b")), "copied")
+    copies = sets.join(copied, "digest").select(F.col("doc_id").alias("a"), "b").where("a != b")
+    likely = materialize(firsts.select("doc_id", "size"), "sizes")
+    likely = with_possible_partners(texts, likely)
+    members = materialize(token_sets(texts.join(likely, "doc_id", "left_semi")), "sets")
+    members = members.join(blocks(members), "doc_id")
     classes = connected(link_alike(members, PERCENT).unionByName(copies))
     return sets.groupBy("doc_id").agg(F.max("size").alias("n_shingles")).join(classes, "doc_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
