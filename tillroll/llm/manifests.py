@@ -142,8 +142,11 @@ def prove(docs: DataFrame, received: Column | None = None, chosen: Column | None
     nodes, subroots = build_nodes(leaves)
     tops = number_in_order(subroots.select(F.lit(TOP).alias("top"), "tree", "digest"), "top", ["tree"])
     top_nodes, _ = build_nodes(tops.select(F.col("top").alias("tree"), "position", "total", "digest"))
-    blocks = leaves.where("chosen").withColumn("block", F.expr(f"position div {BLOCK}")).join(
-        tops.select("tree", F.col("position").alias("rank"), F.col("total").alias("trees")), "tree")
+    blocks = leaves.where("chosen").withColumn("block", F.expr(f"position div {BLOCK}"))
+    # One row for each block, so that no source's leaves meet in one task.
+    ranks = materialize(blocks.select("tree", "block").distinct().join(
+        tops.select("tree", F.col("position").alias("rank"), F.col("total").alias("trees")), "tree"), "blocks")
+    blocks = blocks.join(ranks, ["tree", "block"])
 
     def coordinates(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows.iloc[0]
