@@ -4,9 +4,9 @@ import random
 
 import numpy as np
 
-from tillroll.llm.near_duplicates import (
-    connected, keep_one_of_each, link_groups, near_duplicates, prob_minhash, shingles,
-)
+from tillroll.llm.links import connected
+from tillroll.llm.near_duplicates import keep_one_of_each, near_duplicates, prob_minhash, shingles
+from tillroll.llm.signature_trees import link_alike
 
 
 def test_signatures_estimate_probability_jaccard():
@@ -58,17 +58,23 @@ def test_classes_equal_all_pairs(documents):
 
 
 def test_links_between_texts_with_other_links_are_found(spark):
-    # Only neighbours in this order are alike, and both middle ones of each four are
-    # first linked to an outer one.
+    # Only neighbours in this order are alike.
     order = [0, 2, 3, 1, 4, 6, 7, 5, 8, 10, 11, 9]
-    members = spark.createDataFrame([(1, k, 12) for k in order], "key long, doc_id long, n long")
-    sets = spark.createDataFrame(
-        [(k, bytearray(np.arange(10 * at, 10 * at + 100, dtype=np.uint64).tobytes()))
-         for at, k in enumerate(order)], "doc_id long, shingles binary")
-    found = dict(map(tuple, connected(link_groups(members, sets)).collect()))
+    members = spark.createDataFrame(
+        [(1, k, 100, bytearray(np.arange(10 * at, 10 * at + 100, dtype=np.uint64).tobytes()))
+         for at, k in enumerate(order)], "block long, doc_id long, size long, tokens binary")
+    found = dict(map(tuple, connected(link_alike(members)).collect()))
     assert found == {k: 0 for k in range(1, 12)}
 
 
+def test_texts_that_share_a_band_but_are_not_alike_stay_apart(documents):
+    random.seed(6)
+    source = [f"w{random.randrange(5000)}" for _ in range(300)]
+    texts = {k: edited(source, random.randrange(8, 25)) for k in range(150)}
+    found = dict(map(tuple, near_duplicates(documents(list(texts.items()))).collect()))
+    assert found == all_pairs(texts)
+
+
 def test_repeated_rows_and_empty_table(documents):
     found = near_duplicates(documents([(2, "one two"), (2, "one two"), (1, "three")])).collect()
     assert sorted(map(tuple, found)) == [(1, 1), (2, 2)]

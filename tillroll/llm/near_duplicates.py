@@ -7,12 +7,9 @@ can be the earliest. Two texts agree on a register with their probability Jaccar
 similarity. Texts that agree on a whole band of registers are candidates, and links
 are made where the sets of shingles overlap by the wanted similarity.
 
-A band value can be shared by very many texts, so pairs that are already in one class
-are not compared. In each large group the texts are first compared with a central one,
-which takes part in the most and largest groups. Classes are then joined, and groups
-that still span several go on with ever more central texts, until each group is one class
-or all its pairs from different classes have been compared. Small groups are compared
-in full.
+A band value can be shared by very many texts, so pairs are not listed. Texts that agree on
+a band, directly or through others, form a block, and signature trees find the links that
+hold the classes of a block together.
 """
 
 from __future__ import annotations
@@ -24,16 +21,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows, read_table
 from tillroll.llm.hashing import BASE, mix, prefix_hashes, span_hashes
+from tillroll.llm.links import connected
+from tillroll.llm.signature_trees import link_alike
 from tillroll.session import materialize
 
-#: Words of a shingle, and the least share of shingles that links two texts.
-SHINGLE, SIMILARITY = 5, 0.8
+#: Words of a shingle, and the least share of shingles, in percent, that links two texts.
+SHINGLE, PERCENT = 5, 80
 #: Bands and their registers: at similarity 0.8 a pair is missed once in 2,800 times.
 BANDS, ROWS = 20, 5
-#: Groups up to this size are compared in full.
-SMALL_GROUP = 8
-#: How many times more central texts a larger group is compared with in each round.
-MORE_HUBS = 16
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -91,103 +86,6 @@ def band_keys(text: str | None) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``doc_id`` and the smallest id it is linked to, directly or not, as ``first``,
-    for links of columns ``a`` and ``b``.
-
-    Each round points every document's neighbours at the smallest one among them,
-    first the larger neighbours and then the smaller, until nothing changes.
-    """
-
-    def stars(edges: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = edges.groupBy("a").agg(F.min("b").alias("least")) \
-            .withColumn("least", F.least("a", "least"))
-        moved = edges.join(least, "a")
-        if larger:
-            moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        else:
-            moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")) \
-                .unionByName(least.select("a", F.col("least").alias("b")))
-        return moved.where("a > b").distinct()
-
-    def digest(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = materialize(edges.where("a > b").distinct(), "links")
-    before = digest(edges)
-    while before[0]:
-        edges = materialize(stars(stars(edges, larger=True), larger=False), "links")
-        if (after := digest(edges)) == before:
-            break
-        before = after
-    return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("first"))
-
-
-def link_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that join the same texts, directly or not, as all pairs within groups whose
-    shingle sets are alike enough.
-
-    ``members`` has ``key``, ``doc_id`` and the group's size ``n``; ``sets`` the
-    documents' shingles. Returns columns ``a`` and ``b``.
-    """
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        def convert(batch: pd.DataFrame) -> pd.DataFrame:
-            kept = []
-            for one, two in zip(batch["one"], batch["two"], strict=True):
-                one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
-                few, many = sorted((len(one), len(two)))
-                common = 0
-                if few >= SIMILARITY * many:
-                    both = np.concatenate((one, two))
-                    both.sort()
-                    common = int((both[1:] == both[:-1]).sum())
-                kept.append(common >= SIMILARITY * (few + many - common) - 1e-9)
-            return batch.loc[kept, ["a", "b"]]
-
-        texts = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a") \
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("two")), "b")
-        return map_rows(texts, ["a", "b", "one", "two"], "a long, b long", convert)
-
-    small = members.where(F.col("n") <= SMALL_GROUP)
-    pairs = small.select("key", F.col("doc_id").alias("a")).join(
-        small.select("key", F.col("doc_id").alias("b")), "key").where("a < b")
-    links = materialize(alike(pairs.select("a", "b").distinct()), "links")
-
-    central = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    rest = members.where(F.col("n") > SMALL_GROUP).join(central, "doc_id") \
-        .select("key", "doc_id", "weight")
-    classes = links.select(F.col("a").alias("doc_id"), F.col("b").alias("first"))
-    found, hubs_each = links, 1
-    while True:
-        if not found.isEmpty():
-            classes = connected(links)
-            links = classes.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-        rest = rest.join(classes, "doc_id", "left").select(
-            "key", "doc_id", "weight", F.coalesce("first", "doc_id").alias("class"))
-        split = rest.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
-            .where("low < high")
-        rest = materialize(rest.join(split, "key", "left_semi"), "groups")
-        if rest.isEmpty():
-            return links
-        # The most central text of each share of the group.
-        hubs = rest.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("part")).agg(
-            F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "class")).alias("hub")
-        ).select("key", (-F.col("hub.id")).alias("hub"), F.col("hub.class").alias("hub_class"))
-        spokes = rest.join(hubs, "key").where("class != hub_class")
-        found = materialize(alike(spokes.select(
-            F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"),
-        ).distinct()), "links")
-        links = links.unionByName(found)
-        # A hub has now been compared with all of its group.
-        rest = rest.join(hubs.select("key", F.col("hub").alias("doc_id")), ["key", "doc_id"], "left_anti") \
-            .select("key", "doc_id", "weight")
-        hubs_each *= MORE_HUBS
-
-
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
@@ -210,27 +108,28 @@ def near_duplicates(
     signed = materialize(map_rows(
         texts.withColumn("digest", digest), ["doc_id", "digest", "text"],
         "doc_id long, digest binary, bands array<long>", sign), "signatures")
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = signed.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first") \
-        .groupBy("doc_id").agg(F.min("first").alias("first"))
-    distinct = signed.join(firsts.select(F.col("first").alias("doc_id"), "digest"),
-                           ["doc_id", "digest"], "left_semi")
-    keyed = distinct.select("doc_id", F.explode("bands").alias("key")).distinct()
-    groups = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(keyed.join(groups, "key"), "groups")
+    # Written, so that Spark knows whether these tables are small enough to be sent around.
+    firsts = materialize(signed.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "firsts")
+    copied = materialize(firsts.where("n > 1").select("digest", F.col("doc_id").alias("b")), "copied")
+    copies = signed.join(copied, "digest").select(F.col("doc_id").alias("a"), "b").where("a != b")
+    keyed = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key"))
+    groups = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
+    joined = connected(keyed.join(groups, "key").select(F.col("doc_id").alias("a"), "b"))
+    blocks = materialize(joined.select("doc_id", F.col("first").alias("block")).unionByName(
+        joined.select(F.col("first").alias("doc_id"), F.col("first").alias("block")).distinct()), "blocks")
 
     def gather(batch: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.unique(shingles(text)) for text in batch["text"]]
         return pd.DataFrame({
-            "doc_id": batch["doc_id"],
-            "shingles": [np.unique(shingles(text)).tobytes() for text in batch["text"]],
-        })
-
-    sets = materialize(map_rows(
-        texts.join(members.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]),
-        ["doc_id", "text"], "doc_id long, shingles binary", gather), "shingles")
-    classes = connected(link_groups(members, sets).unionByName(
-        copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
-    return copies.select("doc_id").join(classes, "doc_id", "left") \
+            "doc_id": batch["doc_id"], "block": batch["block"],
+            "size": [len(held) for held in sets], "tokens": [held.tobytes() for held in sets]})
+
+    members = materialize(map_rows(
+        texts.join(blocks, "doc_id"), ["doc_id", "block", "text"],
+        "doc_id long, block long, size long, tokens binary", gather), "shingles")
+    classes = connected(link_alike(members, PERCENT).unionByName(copies))
+    return signed.select("doc_id").distinct().join(classes, "doc_id", "left") \
         .select("doc_id", F.coalesce("first", "doc_id").alias("class_id"))
 
 
