@@ -5,9 +5,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillroll.llm import jaccard_join, signature_trees
+from tillroll.llm import signature_trees
 from tillroll.llm.hashing import mix
-from tillroll.llm.jaccard_join import join_alike, shared_tokens
+from tillroll.llm.jaccard_join import join_alike, shared_first_tokens
 from tillroll.llm.signature_trees import join_tree, smallest_linked
 
 
@@ -66,7 +66,6 @@ def test_components_equal_all_pairs(documents):
 
 def test_large_blocks_fill_several_trees(documents, monkeypatch):
     monkeypatch.setattr(signature_trees, "DOCUMENTS", 16)
-    monkeypatch.setattr(jaccard_join, "COUNTED", 1 << 12)
     texts = corpus()
     assert set(map(tuple, join_alike(documents(list(texts.items()))).collect())) == plain_components(texts)
 
@@ -86,11 +85,14 @@ def test_tree_join_equals_all_pairs():
     assert chain.tolist() == [0] * 50 + list(range(50, 60))
 
 
-def test_shared_tokens_are_never_too_few(spark):
-    rows = [(k, np.unique(mix(np.array([1, 2, k + 10, k // 2 + 500], np.uint64)))) for k in range(50)]
+def test_shared_first_tokens_are_counted_within_and_across_batches(spark):
+    rows = [(k, np.sort(np.array([1, 2, k + 10, k // 2 + 500], np.int64))) for k in range(50)]
     sets = spark.createDataFrame([(k, len(t), bytearray(t.tobytes())) for k, t in rows],
-                                 "doc_id long, size long, tokens binary").repartition(3)
-    assert set(map(tuple, shared_tokens(sets, groups=3).collect())) == {(k, 3) for k in range(50)}
+                                 "doc_id long, size long, tokens binary")
+    # A set of four has 4 - 4 + 0 + 1 first tokens.
+    assert set(map(tuple, shared_first_tokens(sets.repartition(3)).collect())) == {(k, 1) for k in range(50)}
+    apart = sets.withColumn("size", F.lit(15)).repartition(50)
+    assert set(map(tuple, shared_first_tokens(apart).collect())) == {(k, 3) for k in range(50)}
 
 
 def test_repeated_rows_and_empty_table(documents):

@@ -1,10 +1,10 @@
 """Exact join of documents whose sets of five-word shingles are alike.
 
-A document needs partners for most of its shingles, so most documents drop out once it is
-known which shingles occur elsewhere. For that, tasks send every shingle once, packed into
-a few rows, to the task that counts it. The others are ordered from rare to common: two
-sets that are alike share one of their first few shingles, and documents that do form a
-block. Signature trees then find the pairs within blocks.
+Two sets that are alike have many of their first shingles in common, in any order of all
+shingles. So a part of each set shows which documents can have a partner at all, and most
+drop out there. The shingles of the others are ordered from rare to common: sets that are
+alike share one of their first few, and documents that do form a block. Signature trees
+then find the pairs within blocks.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows, read_table
@@ -24,10 +24,6 @@ from tillroll.session import materialize
 
 #: Words of a shingle, and the least overlap of two sets, in percent of their union.
 SHINGLE, PERCENT = 5, 80
-#: Shingles counted in one group.
-COUNTED = 1 << 21
-#: Marks a shingle that several documents of a batch hold.
-SEVERAL = np.uint16(0xFFFF)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -55,64 +51,39 @@ def token_sets(texts: DataFrame) -> DataFrame:
     return map_rows(texts, ["doc_id", "text"], "doc_id long, size long, tokens binary", convert)
 
 
-def shared_tokens(sets: DataFrame, groups: int = 1) -> DataFrame:
-    """How many of each document's tokens another document has too (``doc_id``, ``shared``),
-    counted in the given number of groups of tokens.
+def first_tokens(sets: DataFrame) -> DataFrame:
+    """The first tokens of every set in the order of their values (``token``, ``doc_id``): as many
+    as two sets that are alike need to have at least a tenth of their tokens in common there.
+
+    A token that several documents of a batch hold is sent once, without a document, and
+    counted for them in a row of their own (``known``)."""
 
-    Tokens are compared by 32 of their bits within a group, so now and then one too many is
-    counted, never one too few. A token that is common in a batch is sent once for it.
-    """
     def deal(batch: pd.DataFrame) -> pd.DataFrame:
-        ids = batch["doc_id"].to_numpy(np.int64)
-        tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint64)
-        docs = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(held) // 8 for held in batch["tokens"]])
+        few = []
+        for size, tokens in zip(batch["size"].tolist(), batch["tokens"], strict=True):
+            most = size - (PERCENT * size + 99) // 100 + size // 10 + 1
+            few.append(np.frombuffer(tokens, np.int64)[:most])
+        doc_id = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(tokens) for tokens in few])
+        tokens = np.concatenate(few)
         order = np.argsort(tokens, kind="stable")
-        tokens, docs = tokens[order], docs[order]
+        tokens, doc_id = tokens[order], doc_id[order]
         new = np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)]
         several = ~(new & np.append(new[1:], True)[:len(tokens)])
-        known = np.bincount(docs[several], minlength=len(ids)).astype(np.int32)
-        docs = np.where(several, SEVERAL, docs)[new]
-        tokens = tokens[new]
-        group = (tokens % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(groups + 1))
-        short = (tokens >> np.uint64(32)).astype(np.uint32)[order]
-        docs = docs[order]
-        return pd.DataFrame([
-            (at, short[low:high].tobytes(), docs[low:high].tobytes(), ids.tobytes(),
-             known.tobytes() if at == 0 else None)
-            for at, (low, high) in enumerate(zip(edges, edges[1:], strict=False)) if low < high or at == 0
-        ], columns=["group", "tokens", "docs", "ids", "known"])
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        tokens = [np.frombuffer(held, np.uint32) for held in rows["tokens"]]
-        _, place, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-        found, at = [], 0
-        for held, docs, ids, known in zip(tokens, rows["docs"], rows["ids"], rows["known"], strict=True):
-            docs, ids = np.frombuffer(docs, np.uint16), np.frombuffer(ids, np.int64)
-            elsewhere = (counts[place[at:at + len(held)]] > 1) & (docs != SEVERAL)
-            at += len(held)
-            shared = np.bincount(docs[elsewhere], minlength=len(ids))
-            if known is not None:
-                shared = shared + np.frombuffer(known, np.int32)
-            some = np.flatnonzero(shared)
-            found.append(pd.DataFrame({"doc_id": ids[some], "shared": shared[some]}))
-        return pd.concat(found)
-
-    dealt = map_rows(sets, ["doc_id", "tokens"],
-                     "group int, tokens binary, docs binary, ids binary, known binary", deal)
-    return dealt.groupBy("group").applyInPandas(count, "doc_id long, shared long") \
-        .groupBy("doc_id").agg(F.sum("shared").alias("shared"))
-
-
-def with_possible_partners(texts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The rows of ``sizes`` (``doc_id``, ``size``) of which other ones hold enough tokens for
-    a partner."""
-    groups = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // COUNTED
-    shared = shared_tokens(token_sets(texts.join(sizes, "doc_id", "left_semi")), groups)
-    return materialize(
-        sizes.join(shared, "doc_id").where(100 * F.col("shared") >= PERCENT * F.col("size"))
-        .select("doc_id", "size"), "sizes")
+        holders, known = np.unique(doc_id[several], return_counts=True)
+        return pd.concat([
+            pd.DataFrame({"token": tokens[new], "doc_id": pd.Series(doc_id[new], dtype="Int64").mask(several[new]), "known": 0}),
+            pd.DataFrame({"token": holders, "doc_id": holders, "known": known})])
+
+    return map_rows(sets, ["doc_id", "size", "tokens"], "token long, doc_id long, known long", deal)
+
+
+def shared_first_tokens(sets: DataFrame) -> DataFrame:
+    """How many of its first tokens each document shares with others (``doc_id``, ``shared``)."""
+    same = Window.partitionBy("token", F.col("known") > 0).orderBy("doc_id")
+    shared = F.lag(F.lit(1)).over(same).isNotNull() | F.lead(F.lit(1)).over(same).isNotNull()
+    return first_tokens(sets).select(
+        "doc_id", F.when(F.col("known") > 0, F.col("known")).otherwise(shared.cast("long")).alias("shared"),
+    ).where("doc_id is not null and shared > 0").groupBy("doc_id").agg(F.sum("shared").alias("shared"))
 
 
 def blocks(sets: DataFrame) -> DataFrame:
@@ -158,15 +129,15 @@ def join_alike(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sets = materialize(
         map_rows(texts, ["doc_id", "text"], "doc_id long, size long, digest binary", describe), "sizes")
-    # Equal sets are one set with copies. These tables are written, so that Spark knows
-    # whether they are small enough to be sent to the texts.
+    # Equal sets are one set with copies.
     firsts = materialize(sets.where("size > 0").groupBy("digest", "size").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "firsts")
     copied = materialize(firsts.where("n > 1").select("digest", F.col("doc_id").alias("b")), "copied")
     copies = sets.join(copied, "digest").select(F.col("doc_id").alias("a"), "b").where("a != b")
-    likely = materialize(firsts.select("doc_id", "size"), "sizes")
-    likely = with_possible_partners(texts, likely)
-    members = materialize(token_sets(texts.join(likely, "doc_id", "left_semi")), "sets")
+    # The other set has at least 80 % of the tokens, and so a tenth of it at least 8 %.
+    likely = firsts.join(shared_first_tokens(token_sets(texts)), "doc_id") \
+        .where("shared > 8 * size div 100").select("doc_id")
+    members = materialize(token_sets(texts.join(likely.hint("merge"), "doc_id", "left_semi")), "sets")
     members = members.join(blocks(members), "doc_id")
     classes = connected(link_alike(members, PERCENT).unionByName(copies))
     return sets.groupBy("doc_id").agg(F.max("size").alias("n_shingles")).join(classes, "doc_id", "left") \

@@ -126,7 +126,7 @@ def near_duplicates(
             "size": [len(held) for held in sets], "tokens": [held.tobytes() for held in sets]})
 
     members = materialize(map_rows(
-        texts.join(blocks, "doc_id"), ["doc_id", "block", "text"],
+        texts.join(blocks.hint("merge"), "doc_id"), ["doc_id", "block", "text"],
         "doc_id long, block long, size long, tokens binary", gather), "shingles")
     classes = connected(link_alike(members, PERCENT).unionByName(copies))
     return signed.select("doc_id").distinct().join(classes, "doc_id", "left") \
