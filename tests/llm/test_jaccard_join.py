@@ -86,7 +86,7 @@ def test_tree_join_equals_all_pairs():
 
 
 def test_shared_first_tokens_are_counted_within_and_across_batches(spark):
-    rows = [(k, np.sort(np.array([1, 2, k + 10, k // 2 + 500], np.int64))) for k in range(50)]
+    rows = [(k, np.array([1, 2, k // 2 + 5, k + 100], np.int64) << 16) for k in range(50)]
     sets = spark.createDataFrame([(k, len(t), bytearray(t.tobytes())) for k, t in rows],
                                  "doc_id long, size long, tokens binary")
     # A set of four has 4 - 4 + 0 + 1 first tokens.

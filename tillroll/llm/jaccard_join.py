@@ -24,6 +24,9 @@ from tillroll.session import materialize
 
 #: Words of a shingle, and the least overlap of two sets, in percent of their union.
 SHINGLE, PERCENT = 5, 80
+#: Bits of a token left out where it is only used to find candidates, to move fewer bytes. Two
+#: tokens that become equal can make a candidate too many, never one too few.
+LEFT_OUT = 16
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -62,7 +65,7 @@ def first_tokens(sets: DataFrame) -> DataFrame:
         few = []
         for size, tokens in zip(batch["size"].tolist(), batch["tokens"], strict=True):
             most = size - (PERCENT * size + 99) // 100 + size // 10 + 1
-            few.append(np.frombuffer(tokens, np.int64)[:most])
+            few.append(np.frombuffer(tokens, np.int64)[:most] >> LEFT_OUT)
         doc_id = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(tokens) for tokens in few])
         tokens = np.concatenate(few)
         order = np.argsort(tokens, kind="stable")
@@ -95,7 +98,7 @@ def blocks(sets: DataFrame) -> DataFrame:
         return pd.DataFrame({
             "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
             "size": np.repeat(batch["size"].to_numpy(), counts),
-            "token": np.frombuffer(b"".join(batch["tokens"]), np.int64)})
+            "token": np.frombuffer(b"".join(batch["tokens"]), np.int64) >> LEFT_OUT})
 
     tokens = map_rows(sets, ["doc_id", "size", "tokens"], "doc_id long, size long, token long", spread)
     held = tokens.groupBy("token").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
