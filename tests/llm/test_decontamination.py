@@ -46,6 +46,23 @@ def test_paraphrases_and_odd_rows(spark, documents):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_of_any_length_are_found(spark, documents):
+    rng = random.Random(9)
+    known = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(4000)]
+    lengths = [20, 48, 60, 150, 250, 400, 600, 1000]
+    items = [rng.choices(known, k=length) for length in lengths]
+    rows = [(k, " ".join(rng.choices(known, k=700))) for k in range(100)]
+    for k, words in enumerate(items):
+        before, after = rng.choices(known, k=137 + k), rng.choices(known, k=90)
+        reworded = [word if at % 7 else rng.choice(known) for at, word in enumerate(words)]
+        rows += [(1000 + k, " ".join(before + words + after)), (2000 + k, " ".join(before + reworded + after)),
+                 # A part of an item is no leak.
+                 (3000 + k, " ".join(before + words[:len(words) // 2] + after))]
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    found = sorted((row.doc_id, row.item_id) for row in find_leaks(documents(rows), benchmark).collect())
+    assert found == [(1000 + k, k) for k in range(8)] + [(2000 + k, k) for k in range(8)]
+
+
 def test_pipeline_keeps_clean_documents_whole(spark, tiny):
     import corpus_pipeline
 
@@ -54,6 +71,7 @@ def test_pipeline_keeps_clean_documents_whole(spark, tiny):
         before = {row.doc_id for row in docs.collect()}
         docs = stage(spark, docs, tiny)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-        assert {row.doc_id for row in docs.collect()} <= before
+        kept = {row.doc_id for row in docs.collect()}
+        assert kept <= before and len(kept) > 0.7 * len(before)
     result = corpus_pipeline.run(spark, tiny)
     assert {row.doc_id for row in result.collect()} == {row.doc_id for row in docs.collect()}
