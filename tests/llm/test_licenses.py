@@ -1,8 +1,9 @@
 """Licence scans against a plain pass over each text."""
 
 import re
+import time
 
-from tillroll.llm.licenses import LICENSE_NOTICES, LICENSE_PHRASES, scan_licenses
+from tillroll.llm.licenses import LESS_SPECIFIC, LICENSE_NOTICES, LICENSE_PHRASES, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -17,16 +18,18 @@ def plain(text, share=0.8):
         (k, label) for phrase, label in LICENSE_PHRASES.items() for k in range(len(words))
         if words[k:k + len(phrase.split())] == phrase.split()
     ]
-    labels = {label for _, label in starts}
+    labels = set()
     lines = [WORD.findall(line) for line in lower(text).split("\n")]
     for label, notice in LICENSE_NOTICES:
         wanted = WORD.findall(lower(notice))
         runs = [words[k:k + len(wanted)] for k in range(len(words))]
         wanted = set(wanted)
-        telling = wanted & {"apache", "general", "gnu", "mit", "mozilla", "nc", "sa"}
+        telling = wanted & set("affero apache cc eclipse eupl general gnu lesser mit mozilla nc nd sa".split())
         if any(len(wanted & set(block)) >= share * len(wanted) - 1e-9 and telling <= set(block)
                for block in lines + runs):
             labels.add(label)
+    labels -= {less for label in labels for less in LESS_SPECIFIC.get(label, ())}
+    labels |= {label for _, label in starts}
     at = [k for k, _ in starts]
     return (len(words), len(at), min(at, default=None), max(at, default=None),
             ",".join(sorted({label for _, label in starts})), ",".join(sorted(labels)))
@@ -64,10 +67,19 @@ def test_wrapped_notices_are_found(documents):
 
 def test_notices_get_their_own_label_only(documents):
     texts = [notice for _, notice in LICENSE_NOTICES] + [
-        "Released under the BSD License", "Licensed under CC BY 4.0.",
-        "Licensed under the Educational Community License, Version 2.0"]
+        "Released under the BSD License", "Licensed under the Educational Community License, Version 2.0"]
     found = {row.doc_id: row.labels for row in scan_licenses(documents(list(enumerate(texts)))).collect()}
-    assert found == dict(enumerate([label for label, _ in LICENSE_NOTICES] + ["", "", ""]))
+    # The phrase "general public license" stays a sign of its own.
+    own = [",".join(sorted({"gpl", label})) if "General Public" in notice else label
+           for label, notice in LICENSE_NOTICES]
+    assert found == dict(enumerate([*own, "", ""]))
+
+
+def test_many_phrases_in_one_text_take_time_in_proportion(documents):
+    start = time.perf_counter()
+    row = scan_licenses(documents([(1, "mit license " * 100_000)])).first()
+    assert (row.n_base, row.first_word, row.last_word) == (100_000, 0, 199_998)
+    assert time.perf_counter() - start < 30
 
 
 def test_repeated_rows_and_empty_table(documents):

@@ -28,23 +28,44 @@ LICENSE_PHRASES = {
     "apache license": "apache",
     "general public license": "gpl",
 }
-#: Opening words of well-known licence notices, with the licence's label.
+#: Words of well-known licence notices, with the licence's label.
 LICENSE_NOTICES = [
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
             "this software and associated documentation files"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under "
             "the terms of the GNU General Public License"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the "
+             "terms of the GNU Lesser General Public License"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Affero General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without "
             "modification, are permitted"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the "
+            "Eclipse Public License"),
+    ("eupl", "Licensed under the European Union Public Licence EUPL"),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
 ]
 #: Words that tell licences apart: a match must hold those that its notice has.
-TELLING_WORDS = {b"apache", b"general", b"gnu", b"mit", b"mozilla", b"nc", b"sa"}
+TELLING_WORDS = {
+    b"affero", b"apache", b"cc", b"eclipse", b"eupl", b"general", b"gnu", b"lesser", b"mit", b"mozilla", b"nc", b"nd",
+    b"sa",
+}
+#: Labels that a more specific one replaces, if their notice is part of its notice.
+LESS_SPECIFIC = {
+    "lgpl": {"gpl"}, "agpl": {"gpl"}, "cc-by-sa": {"cc-by"}, "cc-by-nc": {"cc-by"}, "cc-by-nd": {"cc-by"},
+    "cc-by-nc-sa": {"cc-by", "cc-by-nc", "cc-by-sa"}, "cc-by-nc-nd": {"cc-by", "cc-by-nc", "cc-by-nd"},
+}
 
 #: Lower-cases A to Z and turns every other ASCII character but digits into a space.
 _FOLD = bytes(
@@ -162,7 +183,8 @@ def scan_licenses(
     ``first_word`` and ``last_word`` give the smallest and largest word position of
     these, from 0, or null. ``base_labels`` come from phrases; ``labels`` add those
     of notices of which some line, or as many words in a row as the notice has, holds
-    ``share`` of the distinct words and all telling ones. ``score`` is the largest share held of a matched notice, 1 for a phrase, else 0.
+    ``share`` of the distinct words and all telling ones; of notices that contain one
+    another, only the most specific label is added. ``score`` is the largest share held of a matched notice, 1 for a phrase, else 0.
 
     Null and empty texts have no words and no labels. Rows with repeated ids are
     judged on their own, an empty table gives an empty result, and other columns are
@@ -186,14 +208,18 @@ def scan_licenses(
         present = set(words)
         starts, base, labels, score = [], set(), set(), 0.0
         if places and not ends.isdisjoint(present):
+            before, counted = 0, 0
             for found in places.finditer(folded):
-                starts.append(len(folded[:found.start()].split()))
+                before += len(folded[counted:found.start()].split())
+                counted = found.start()
+                starts.append(before)
                 base.add(labels_of[b" ".join(found[1].split())])
                 score = 1.0
         if not index.rare.isdisjoint(present):
             for label, held in index.matches(text):
                 labels.add(label)
                 score = max(score, held)
+        labels -= {less for label in labels for less in LESS_SPECIFIC.get(label, ())}
         return (
             len(words), len(starts), starts[0] if starts else None,
             starts[-1] if starts else None, ",".join(sorted(base)),
