@@ -42,3 +42,18 @@ def test_shards_differ_by_one_row_and_slots_have_no_gap(documents):
 def test_fewer_rows_than_shards_and_none(documents):
     assert sorted(r.slot for r in shard_documents(documents([(1, "a"), (2, "b")])).collect()) == [0, 0]
     assert shard_documents(documents([])).count() == 0
+
+
+def test_filters_skip_shards(documents):
+    langs = ["de", "en", "es", "fr"]
+    rows = [(k, "x" * (k * 37 % 900), langs[k % 4], f"s{k // 4 % 20:02}") for k in range(4000)]
+    docs = documents(rows)
+    shards = shard_documents(docs).join(docs.select("doc_id", "lang", "source"), "doc_id")
+    ranges = shards.groupBy("shard").agg(*[
+        F.struct(F.min(name), F.max(name)).alias(name) for name in ("lang", "source", "size")]).collect()
+
+    def skipped(name, value):
+        return sum(not row[name][0] <= value <= row[name][1] for row in ranges)
+
+    assert min(skipped("lang", value) for value in langs) >= 4
+    assert sum(skipped("source", f"s{k:02}") for k in range(20)) / 20 >= 3

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import read_table
+from tillroll.llm.ordering import number_in_order
 from tillroll.session import materialize
 
 #: Bits for each column on the curve; with three columns it has 4,096 cells.
@@ -79,9 +80,14 @@ def _level(column: Column, bits: int = BITS) -> Column:
     return F.least(F.greatest(level, F.lit(0)), F.lit((1 << bits) - 1)).cast("int")
 
 
-def _hashed(column: Column, bits: int = BITS) -> Column:
-    """A level for a name; null has one of its own hash."""
-    return F.pmod(F.xxhash64(F.coalesce(column, F.lit(""))), F.lit(1 << bits)).cast("int")
+def _with_levels(rows: DataFrame, name: str, bits: int = BITS) -> DataFrame:
+    """Replace a column of names by levels below 2**bits that rise with the names' order, so
+    that neighbouring names share files. Null comes first."""
+    names = number_in_order(rows.select(name, F.lit(0).alias("_all")).distinct(), "_all", [name])
+    level = F.expr(f"cast((position << {bits}) div total as int)")
+    levels = names.select(F.col(name).alias("_name"), level.alias("_level"))
+    return rows.join(levels, F.col(name).eqNullSafe(F.col("_name"))) \
+        .withColumn(name, F.col("_level")).drop("_name", "_level")
 
 
 def shard_in_order(rows: DataFrame, cell: str, tie: list[str], shards: int) -> DataFrame:
@@ -117,7 +123,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     source, language and size.
 
     ``size`` is the UTF-8 bytes of the text plus 1; a null text counts as empty, and
-    null names as empty names. Rows equal in all columns are told apart by an
+    null names as names before all others. Rows equal in all columns are told apart by an
     arbitrary but gapless numbering; an empty table gives an empty result. Other
     columns are not read.
     """
@@ -125,11 +131,11 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     keyed = docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), "source", "lang",
-    ).withColumn("curve", hilbert_index(
-        [_hashed(F.col("source")), _hashed(F.col("lang")), _level(F.col("size"))],
-    )).drop("source", "lang")
+    )
     # Written once, so that the texts are read once and counts and places agree.
-    keyed = materialize(keyed, "shards")
+    keyed = _with_levels(_with_levels(materialize(keyed, "shards"), "source"), "lang").withColumn(
+        "curve", hilbert_index([F.col("lang"), F.col("source"), _level(F.col("size"))]))
+    keyed = materialize(keyed.drop("source", "lang"), "shards")
     return shard_in_order(keyed, "curve", ["text_crc32", "doc_id"], shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve",
