@@ -72,3 +72,18 @@ def test_rows_repeated_in_full_keep_their_text(documents):
     assert sorted((row.doc_id, row.n_removed) for row in rows) == [
         (1, 0), (1, 0), (2, len(text))]
     assert repeated_strings.cut_repeats(documents([])).count() == 0
+
+
+def test_cut_documents_keep_their_other_columns(documents):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(1)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=260))
+    docs = documents([(1, text), (2, "Own words " + text), (3, None), (4, ""), (5, text[:220])])
+    docs = docs.withColumn("mended", F.lit("m")).withColumn("id", F.lit(9)).withColumn("change", F.lit("c"))
+    kept = repeated_strings.keep_first_strings(docs)
+    assert kept.columns == docs.columns
+    rows = {row.doc_id: row for row in kept.collect()}
+    assert {k: row.text for k, row in rows.items()} == {1: rows[1].text, 2: "Own words ", 3: None, 4: ""}
+    assert {(row.mended, row.id, row.change) for row in rows.values()} == {("m", 9, "c")}
+    assert rows[2].n_chars == 10 and repeated_strings.keep_first_strings(documents([])).count() == 0

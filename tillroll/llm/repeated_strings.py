@@ -308,16 +308,21 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_first_strings(docs: DataFrame) -> DataFrame:
     """The documents with repeated strings cut out of their texts. Bytes of characters
-    that were cut in two go as well; documents of which nothing is left are dropped."""
+    that were cut in two go as well; documents of which nothing is left are dropped.
+    Null, empty and short texts stay as they are, rows repeated in full lose the same, an
+    empty table stays empty, and other columns are kept."""
 
     def mend(batch: pd.DataFrame) -> pd.DataFrame:
         texts = [raw.decode(errors="ignore") if raw is not None else None for raw in batch["kept"]]
-        return pd.DataFrame({"doc_id": batch["doc_id"], "mended": texts})
+        return pd.DataFrame({"id": batch["doc_id"], "mended": texts})
 
     changed = map_rows(
-        cut_repeats(docs).where("n_removed > 0"), ["doc_id", "kept"],
-        "doc_id long, mended string", mend).withColumn("_changed", F.lit(True))
-    text = F.when(F.col("_changed"), F.col("mended")).otherwise(F.col("text"))
-    return docs.join(changed, "doc_id", "left").withColumn("text", text) \
-        .where("_changed is null or trim(text) != ''") \
-        .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+        cut_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"]), ["doc_id", "kept"],
+        "id long, mended string", mend).select("id", F.struct("mended").alias("change")).alias("changed")
+    whole = docs.alias("docs")
+    mended = F.col("changed.change.mended")
+    text = F.when(F.col("changed.id").isNull(), F.col("docs.text")).otherwise(mended)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return whole.join(changed, F.col("docs.doc_id") == F.col("changed.id"), "left") \
+        .where(F.col("changed.id").isNull() | (F.trim(mended) != "")) \
+        .select(*[new.get(name, F.col(f"docs.`{name}`")).alias(name) for name in docs.columns])
