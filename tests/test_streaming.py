@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import pytest
 
+from tillroll import schemas as S
 from tillroll.schemas import RAW_SCHEMAS
+from tillroll.sources.raw import read_raw
 from tillroll.streaming import loads
 
 
@@ -91,3 +93,24 @@ def test_date_stream_drops_bad_ids(spark, scratch_dir):
                           schema).write.parquet(incoming)
     found = loads.load_dates_stream(spark, incoming, target, progress)
     assert [row["date_uuid"] for row in found.collect()] == [good, good]
+
+
+def test_lines_delivered_twice_count_once_across_restarts(spark, tiny, scratch_dir):
+    raw = read_raw(spark, tiny, S.ORDERS)
+    first, again = raw.where("index % 3 != 0"), raw.where("index % 2 = 0")
+    for wave in (first.unionByName(first.limit(50)), again, raw):
+        wave.write.mode("append").parquet(f"{scratch_dir}/in")
+        found = loads.load_distinct_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/fact", f"{scratch_dir}/progress")
+    assert found.count() == found.select("index").distinct().count() == raw.select("index").distinct().count()
+
+
+def test_lines_and_sale_times_meet_across_restarts(spark, tiny, scratch_dir):
+    orders, dates = read_raw(spark, tiny, S.ORDERS), read_raw(spark, tiny, S.DATES)
+    for wave in (0, 1):
+        orders.where(f"index % 2 = {wave}").write.mode("append").parquet(f"{scratch_dir}/orders")
+        dates.where(f"index % 2 = {1 - wave}").write.mode("append").parquet(f"{scratch_dir}/dates")
+        found = loads.load_dated_lines_stream(spark, f"{scratch_dir}/orders", f"{scratch_dir}/dates",
+                                              f"{scratch_dir}/lines", f"{scratch_dir}/progress")
+    expected = orders.join(dates.where("length(date_uuid) = 36"), "date_uuid").select(orders["index"])
+    assert found.select("index").exceptAll(expected).count() == 0
+    assert expected.exceptAll(found.select("index")).count() == 0

@@ -16,9 +16,11 @@ from tillroll.functions.text import to_flag
 from tillroll.functions.weights import weight_class, weight_to_kg
 from tillroll.operators import integrity, profiling
 from tillroll.plans import cleaners as C
+from tillroll.plans import customers
 from tillroll.plans import reports as R
 from tillroll.plans import warehouse
 from tillroll.plans.star import RawTables, Star
+from tillroll.session import materialize
 
 # ---------------------------------------------------------------- cleaners
 
@@ -253,6 +255,37 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return R.customer_retention(s.orders, s.dates)
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of the customers' details, from one load into an empty history."""
+    return customers.customer_history(customers.merge_load(None, Star(spark, folder).users))
+
+
+def sales_by_country_at_sale_date(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.sales_by_country_at_sale_date(
+        s.orders, R.sale_timestamps(s.dates), s.products, customer_history(spark, folder))
+
+
+def purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.purchase_sessions(s.orders, R.sale_timestamps(s.dates))
+
+
+def rolling_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for the 30 days up to each sale day, from daily sketches written first."""
+    s = Star(spark, folder)
+    return customers.rolling_distinct_buyers(materialize(customers.daily_buyers(s.orders, s.dates), "buyers"))
+
+
+def stores_within_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return R.stores_within_distance(Star(spark, folder).stores)
+
+
+def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star(spark, folder)
+    return customers.revenue_cube(s.orders, s.dates, s.stores, s.products)
+
+
 def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return R.frequent_product_pairs(Star(spark, folder).orders)
 

@@ -92,6 +92,28 @@ def staff_by_country(stores: DataFrame) -> DataFrame:
             .orderBy(_desc("total_staff_numbers"), _asc("country_code")))
 
 
+def stores_within_distance(stores: DataFrame, km: float = 25.0, radius: float = 6371.0) -> DataFrame:
+    """Pairs of stores at most ``km`` apart on a sphere, with their distance.
+
+    Stores are put into cubes of that width in space, so that poles and the 180th meridian
+    need no special care, and compared with those in the same and the neighbouring cubes.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    placed = (stores.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+              .select("index", "store_code", lat.alias("lat"), lon.alias("lon"),
+                      *[F.floor(axis * radius / km).alias(name) for axis, name in zip(axes, "xyz", strict=True)]))
+    near = placed.select(*[F.col(c).alias(f"{c}_b") for c in ("index", "store_code", "lat", "lon")], "x", "y", "z")
+    for name in "xyz":
+        near = near.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
+    half = F.pow(F.sin((F.col("lat") - F.col("lat_b")) / 2), 2) + \
+        F.cos("lat") * F.cos("lat_b") * F.pow(F.sin((F.col("lon") - F.col("lon_b")) / 2), 2)
+    distance = 2 * radius * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    return (placed.join(near, ["x", "y", "z"]).where(F.col("index") < F.col("index_b"))
+            .select(F.col("index").alias("index_a"), "index_b", F.col("store_code").alias("store_code_a"),
+                    "store_code_b", distance.alias("distance_km")).where(F.col("distance_km") <= km))
+
+
 def stores_opened_by_year(stores: DataFrame) -> DataFrame:
     """Stores opened per year and store type (null dates form a null year)."""
     return (stores.groupBy(F.year("opening_date").alias("opening_year"), "store_type")

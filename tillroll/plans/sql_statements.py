@@ -26,6 +26,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 DERIVED = (
     "normalize_weights", "clean_orders", "clean_dates", "clean_users", "clean_cards",
     "clean_stores", "clean_products", "sale_timestamps", "mean_gap_by_year_all",
+    "customer_history",
 )
 
 # Date layouts in DuckDB terms, tried in order: (shape, strptime format).

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll import schemas as S
 from tillroll.functions.money import line_total, money_total
 from tillroll.plans import cleaners as C
+from tillroll.plans.reports import sale_timestamps
 from tillroll.sources.tables import replace_table
 
 
@@ -77,6 +78,36 @@ def load_dates_stream(spark: SparkSession, source_dir: str, target_dir: str,
     return spark.read.parquet(target_dir)
 
 
+def load_distinct_stream(spark: SparkSession, source_dir: str, target_dir: str,
+                         checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append arriving order lines to the fact table, each index once, however often and
+    however late a line is delivered again.
+
+    The indexes seen so far are the stream's state. They never expire, since a copy may
+    come at any time; on a cluster, keep them in the RocksDB state store.
+    """
+    append_cleaned(spark, source_dir, S.ORDERS, lambda raw: C.clean_orders(raw).dropDuplicates(["index"]),
+                   target_dir, checkpoint_dir, files_per_batch)
+    return spark.read.parquet(target_dir)
+
+
+def load_dated_lines_stream(spark: SparkSession, orders_dir: str, dates_dir: str, target_dir: str,
+                            checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append order lines with their sale times while both arrive, whichever comes first.
+
+    Rows of both sides wait in the stream's state for partners, without a limit of time,
+    so no pair is lost for arriving late.
+    """
+    lines = C.clean_orders(read_batches(spark, orders_dir, S.ORDERS, files_per_batch))
+    dates = C.clean_dates(read_batches(spark, dates_dir, S.DATES, files_per_batch))
+    times = sale_timestamps(dates).select("date_uuid", "sale_time")
+    dated = lines.join(times, "date_uuid").select(
+        "index", "date_uuid", "user_uuid", "store_code", "product_code", "product_quantity", "sale_time")
+    _run(dated.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start(target_dir))
+    return spark.read.parquet(target_dir)
+
+
 def _once(spark: SparkSession, df: DataFrame, name: str, base_dir: str) -> DataFrame:
     """``df`` as it was when the stream first started, kept as a named table."""
     return spark.table(name) if spark.catalog.tableExists(name) else replace_table(df, name, base_dir)
