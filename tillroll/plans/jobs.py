@@ -15,8 +15,9 @@ from tillroll.functions.dates import parse_date
 from tillroll.functions.text import to_flag
 from tillroll.functions.weights import weight_class, weight_to_kg
 from tillroll.operators import integrity, profiling
+from tillroll.plans import accounts
 from tillroll.plans import cleaners as C
-from tillroll.plans import customers
+from tillroll.plans import customers, predictions
 from tillroll.plans import reports as R
 from tillroll.plans import warehouse
 from tillroll.plans.star import RawTables, Star
@@ -403,3 +404,31 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def load_keyed_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star tables with valid keys only; the outcome of every cleaned row."""
     return warehouse.load_keyed_star(spark, Star(spark, folder))
+
+
+def publish_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star tables and the nine sales reports; rows per report."""
+    return warehouse.publish_sales_reports(spark, folder)
+
+
+def linked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that share an email address, phone number or card, by group."""
+    s = Star(spark, folder)
+    return accounts.linked_customers(s.users, s.orders)
+
+
+def possible_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of accounts that are probably one person's."""
+    return accounts.possible_duplicate_customers(Star(spark, folder).users)
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each customer, by what buyers of the same products bought."""
+    s = Star(spark, folder)
+    return predictions.recommend_products(s.orders, s.products)
+
+
+def forecast_store_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each store in the next twelve months, and tested on the last twelve."""
+    s = Star(spark, folder)
+    return predictions.forecast_store_units(s.orders, s.dates)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas as S
 from tillroll.operators import integrity
+from tillroll.plans import reports
 from tillroll.plans.star import Star
 from tillroll.session import run_folder, shared_dir
 from tillroll.sources.tables import publish_table, write_versions
@@ -86,6 +87,30 @@ def build_warehouse(spark: SparkSession, folder: str, base_dir: str | None = Non
     return build_star(spark, Star(spark, folder), base_dir)
 
 
+def publish_sales_reports(spark: SparkSession, folder: str, base_dir: str | None = None) -> DataFrame:
+    """Build the star schema and publish the nine sales reports as tables of their names.
+
+    The reports read the written star tables, so nothing is cleaned twice. All of them are
+    written before the first is published. Returns the rows of each report.
+    """
+    build_warehouse(spark, folder, base_dir and f"{base_dir}/star")
+    stores, products, orders, dates = (
+        spark.table(spec.name) for spec in (S.DIM_STORES, S.DIM_PRODUCTS, S.FACT, S.DIM_DATES))
+    found = {
+        "stores_by_country": reports.stores_by_country(stores),
+        "top_localities": reports.top_localities(stores),
+        "sales_by_month": reports.sales_by_month(orders, dates, products),
+        "online_vs_offline": reports.online_vs_offline(orders, stores),
+        "sales_share_by_store_type": reports.sales_share_by_store_type(orders, stores, products),
+        "top_year_months": reports.top_year_months(orders, dates, products),
+        "staff_by_country": reports.staff_by_country(stores),
+        "country_store_type_sales": reports.country_store_type_sales(orders, stores, products),
+        "avg_time_between_sales": reports.avg_time_between_sales(dates),
+    }
+    paths = write_versions(found, f"{base_dir}/reports" if base_dir else default_base(spark, "reports"))
+    published = {name: publish_table(spark, name, path) for name, path in paths.items()}
+    return row_counts(published).withColumnRenamed("table_name", "report_name")
+
 
 def load_keyed_star(spark: SparkSession, star: Star, base_dir: str | None = None) -> DataFrame:
     """Publish the six star tables with only the rows that keep their keys valid.
