@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import map_rows, read_table
 from tillroll.llm.hashing import prefix_hashes, span_hashes
 from tillroll.llm.links import connected
+from tillroll.llm.narrowing import narrow
 from tillroll.llm.signature_trees import link_alike
 from tillroll.session import materialize
 
@@ -140,7 +141,9 @@ def join_alike(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     # The other set has at least 80 % of the tokens, and so a tenth of it at least 8 %.
     likely = firsts.join(shared_first_tokens(token_sets(texts)), "doc_id") \
         .where("shared > 8 * size div 100").select("doc_id")
-    members = materialize(token_sets(texts.join(likely.hint("merge"), "doc_id", "left_semi")), "sets")
+    likely = materialize(likely, "likely")
+    members = materialize(token_sets(
+        narrow(texts, likely).join(likely.hint("merge"), "doc_id", "left_semi")), "sets")
     members = members.join(blocks(members), "doc_id")
     classes = connected(link_alike(members, PERCENT).unionByName(copies))
     return sets.groupBy("doc_id").agg(F.max("size").alias("n_shingles")).join(classes, "doc_id", "left") \

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import map_rows, read_table
 from tillroll.llm.hashing import BASE, mix, prefix_hashes, span_hashes
 from tillroll.llm.links import connected
+from tillroll.llm.narrowing import narrow
 from tillroll.llm.signature_trees import link_alike
 from tillroll.session import materialize
 
@@ -126,7 +127,7 @@ def near_duplicates(
             "size": [len(held) for held in sets], "tokens": [held.tobytes() for held in sets]})
 
     members = materialize(map_rows(
-        texts.join(blocks.hint("merge"), "doc_id"), ["doc_id", "block", "text"],
+        narrow(texts, blocks).join(blocks.hint("merge"), "doc_id"), ["doc_id", "block", "text"],
         "doc_id long, block long, size long, tokens binary", gather), "shingles")
     classes = connected(link_alike(members, PERCENT).unionByName(copies))
     return signed.select("doc_id").distinct().join(classes, "doc_id", "left") \
