@@ -163,4 +163,5 @@ def link_alike(members: DataFrame, percent: int = 80) -> DataFrame:
         (F.col("tree") < F.col("other_tree")) & (F.abs(F.col("scale") - F.col("other_scale")) <= 1) & ~settled) \
         .select(F.concat_ws("|", "tree", "other_tree").alias("pair"), "tree", "other_tree")
     sides = pairs.select("pair", "tree").unionByName(pairs.select("pair", F.col("other_tree").alias("tree")))
-    return links.unionByName(materialize(_join(rows.join(sides, "tree"), "pair", percent), "links"))
+    found = classes.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return found.unionByName(materialize(_join(rows.join(sides, "tree"), "pair", percent), "links"))
