@@ -9,9 +9,9 @@ import random
 import numpy as np
 
 from compare import spark_rows
-from tillroll.plans import jobs, warehouse
+from tillroll.plans import jobs, predictions, warehouse
 from tillroll.plans.accounts import linked_customers, possible_duplicate_customers
-from tillroll.plans.predictions import forecast_store_units
+from tillroll.plans.predictions import forecast_store_units, recommend_products
 
 
 def sales(spark, units: dict[str, dict[int, int]]):
@@ -100,6 +100,31 @@ def test_names_of_one_person_equal_all_pairs(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_recommendations_equal_all_pairs_and_look_at_few(spark, monkeypatch):
+    drawn = random.Random(8)
+    held = {f"u{k}": set(drawn.choices([f"p{p:02}" for p in range(60)], range(1, 61), k=drawn.choice([1, 3, 12, 25]))) for k in range(80)}
+    held["alone"] = {"q"}
+    lines = [(u, p) for u, bought in held.items() for p in sorted(bought) for _ in range(2)] + [(None, "p01"), ("u1", None)]
+    orders = spark.createDataFrame(lines, "user_uuid string, product_code string")
+    products = spark.createDataFrame([(f"p{p:02}", p % 7 > 0) for p in range(60)] + [("q", True), ("p01", False), (None, True)],
+                                     "product_code string, still_available boolean")
+    buyers = {p: {u for u, bought in held.items() if p in bought} for p in set().union(*held.values())}
+    expected = set()
+    for user, bought in held.items():
+        scores = {p: max(len(buyers[p] & buyers[b]) / len(buyers[p] | buyers[b]) for b in bought)
+                  for p in buyers.keys() - bought if p == "q" or int(p[1:]) % 7}
+        best = sorted((-score, p) for p, score in scores.items() if score)[:10]
+        expected |= {(user, at, p, -score) for at, (score, p) in enumerate(best, 1)}
+    looked_at = []
+    likely = predictions._likely_products
+    monkeypatch.setattr(predictions, "_likely_products", lambda *a: looked_at.append(likely(*a)) or looked_at[0])
+    monkeypatch.setattr(predictions, "PIECE", 7)
+    found = list(map(tuple, recommend_products(orders, products).collect()))
+    assert len(found) == len(expected) and set(found) == expected
+    # All places that a customer may need would be n * (n + 9) for n products.
+    assert looked_at[0].count() < sum(len(bought) * (len(bought) + 9) for bought in held.values()) * 2 / 3
+
+
 def test_published_reports_equal_the_single_reports(spark, odd, scratch_dir):
     for _ in range(2):
         counts = dict(map(tuple, warehouse.publish_sales_reports(spark, odd, scratch_dir).collect()))

@@ -8,31 +8,64 @@ from pyspark.sql import functions as F
 from tillroll.session import materialize
 
 
+#: Products of a basket that are paired with the whole basket by one task.
+PIECE = 500
+
+
+def _likely_products(held: DataFrame, rankings: DataFrame) -> DataFrame:
+    """The products in the rankings of what a customer holds that may be among its best ones."""
+    least = held.join(rankings, "product").groupBy("customer") \
+        .agg(F.coalesce(F.max(F.expr("get(ranking, needed - 1).score")), F.lit(0.0)).alias("least"))
+    return held.join(least, "customer").join(rankings, "product").select("customer", F.explode(F.expr(
+        "filter(slice(ranking, 1, needed), r -> r.score >= least)")).alias("r")) \
+        .select("customer", F.col("r.other").alias("product"), "r.score")
+
+
 def recommend_products(orders: DataFrame, products: DataFrame, most: int = 10) -> DataFrame:
     """The ``most`` available products for each customer that are most similar to one the
     customer bought. Two products are as similar as the share of their buyers who bought both.
 
-    Similar products are ranked once for each product. A customer who bought n products
-    needs the first n + ``most`` of each ranking only, since at most n of them are bought.
+    Similar products are ranked once for each product. Of a customer's n products, n - 1 at
+    most are in the ranking of another one, so its first n - 1 + ``most`` places hold enough
+    for the customer, and the score at the last of them is a least score: whatever is below
+    it in any ranking is not looked at. Customers and products are numbered, products in the
+    order of their codes, so that the rows in between are small.
     """
-    bought = materialize(orders.where("user_uuid is not null and product_code is not null")
-                         .select("user_uuid", "product_code").distinct(), "bought")
-    buyers = bought.groupBy("product_code").agg(F.count(F.lit(1)).alias("n"))
-    available = products.where("still_available").select(F.col("product_code").alias("other")).distinct()
-    # Counted before it is shuffled; a customer with very many products is split as a skewed join.
-    both = (bought.join(bought.withColumnRenamed("product_code", "other").join(available, "other", "left_semi"), "user_uuid")
-            .where("product_code != other").groupBy("product_code", "other").agg(F.count(F.lit(1)).alias("both")))
-    score = F.col("both") / (F.col("n") + F.col("m") - F.col("both"))
-    ranking = Window.partitionBy("product_code").orderBy(F.col("score").desc(), "other")
-    similar = (both.join(buyers, "product_code").join(buyers.select(F.col("product_code").alias("other"), F.col("n").alias("m")), "other")
-               .select("product_code", "other", score.alias("score")).withColumn("place", F.row_number().over(ranking)))
-    baskets = bought.groupBy("user_uuid").agg((F.count(F.lit(1)) + most).alias("needed"))
-    found = (bought.join(baskets, "user_uuid").join(similar, "product_code").where("place <= needed")
-             .select("user_uuid", F.col("other").alias("product_code"), "score"))
-    best = (found.unionByName(bought.withColumn("score", F.lit(2.0))).groupBy("user_uuid", "product_code")
-            .agg(F.max("score").alias("score")).where("score <= 1"))
-    order = Window.partitionBy("user_uuid").orderBy(F.col("score").desc(), "product_code")
+    bought = orders.where("user_uuid is not null and product_code is not null").select("user_uuid", "product_code")
+    codes = materialize(bought.select("product_code").distinct().orderBy("product_code")
+                        .withColumn("product", F.monotonically_increasing_id()), "codes")
+    baskets = materialize(
+        bought.join(codes, "product_code").groupBy("user_uuid").agg(F.collect_set("product").alias("basket"))
+        .withColumn("customer", F.monotonically_increasing_id()), "baskets")
+    held = baskets.select("customer", (F.size("basket") - 1 + most).alias("needed"), F.explode("basket").alias("product"))
+    # One row for each product.
+    buyers = held.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    available = products.where("still_available").select("product_code").distinct()
+    offered = codes.join(available, "product_code", "left_semi").join(buyers, "product") \
+        .select(F.col("product").alias("other"), F.col("n").alias("m"))
+
+    # Large baskets are dealt out in pieces, each paired with the whole basket.
+    pieces = baskets.select("customer", "basket", F.explode(F.expr(f"sequence(0, (size(basket) - 1) div {PIECE})")).alias("piece")) \
+        .repartition("customer", "piece")
+    pairs = pieces.select("basket", F.explode(F.expr(f"slice(basket, cast(piece * {PIECE} + 1 as int), {PIECE})")).alias("a")) \
+        .select("a", F.explode("basket").alias("b")).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
+    both = pairs.select("both", F.explode(F.expr("array(struct(a as product, b as other), struct(b as product, a as other))")).alias("pair")) \
+        .select("pair.*", "both")
+    similar = both.join(F.broadcast(buyers), "product").join(F.broadcast(offered), "other") \
+        .select("product", "other", (F.col("both") / (F.col("n") + F.col("m") - F.col("both"))).alias("score"))
+    longest = baskets.agg(F.coalesce(F.max(F.size("basket")), F.lit(0))).first()[0] - 1 + most
+    ranking = Window.partitionBy("product").orderBy(F.col("score").desc(), "other")
+    rankings = materialize(
+        similar.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= longest)
+        .groupBy("product").agg(F.sort_array(F.collect_list(F.struct("place", "other", "score"))).alias("ranking")), "rankings")
+
+    found = _likely_products(held, rankings)
+    # What was bought gets a score that no other product has, and goes.
+    best = (found.unionByName(held.select("customer", "product", F.lit(2.0).alias("score"))).repartition("customer")
+            .groupBy("customer", "product").agg(F.max("score").alias("score")).where("score <= 1"))
+    order = Window.partitionBy("customer").orderBy(F.col("score").desc(), "product")
     return (best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most)
+            .join(baskets.select("customer", "user_uuid"), "customer").join(codes, "product")
             .select("user_uuid", "position", "product_code", "score"))
 
 
