@@ -9,7 +9,7 @@ import random
 import numpy as np
 
 from compare import spark_rows
-from tillroll.plans import jobs, predictions, warehouse
+from tillroll.plans import accounts, jobs, predictions, warehouse
 from tillroll.plans.accounts import linked_customers, possible_duplicate_customers
 from tillroll.plans.predictions import forecast_store_units, recommend_products
 
@@ -100,6 +100,14 @@ def test_names_of_one_person_equal_all_pairs(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_places_of_names_are_not_sent_to_every_task(spark, scratch_dir):
+    names = spark.range(1000).selectExpr("id", "'born' as shared", "concat('name ', id) as name")
+    names.write.parquet(f"{scratch_dir}/names")
+    near = accounts._near_names(spark.read.parquet(f"{scratch_dir}/names"))
+    assert near.count() >= 1000
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recommendations_equal_all_pairs_and_look_at_few(spark, monkeypatch):
     drawn = random.Random(8)
     held = {f"u{k}": set(drawn.choices([f"p{p:02}" for p in range(60)], range(1, 61), k=drawn.choice([1, 3, 12, 25]))) for k in range(80)}

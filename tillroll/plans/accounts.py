@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.integrity import union_all
 from tillroll.operators.linking import linked_groups
+from tillroll.session import materialize
 
 #: Most edits between the names of one person's accounts.
 EDITS = 2
@@ -46,36 +47,51 @@ def _third(length: str, part: str, shift: str = "0") -> str:
     return f"substring(name, cast({start} + {shift} + 1 as int), cast({end} - {start} as int))"
 
 
+def _near_names(names: DataFrame) -> DataFrame:
+    """Pairs of numbered names with the same ``shared`` value that may be two edits apart.
+
+    Two edits leave one third of the shorter name whole: the first one where it was, the
+    second with one edit at most on either side, or the last one as far from the end as
+    before. So names only meet where such a third is found in the other name.
+    """
+    sized = names.withColumn("length", F.length("name"))
+    thirds = sized.select("id", F.explode(F.expr(
+        f"transform(sequence(0, 2), i -> xxhash64(shared, length, i, {_third('length', 'i')}))")).alias("key"))
+    # Every place where a third of a name that is as long or up to two characters shorter may be.
+    places = F.expr(f"""array_distinct(flatten(transform(sequence(greatest(0, length - {EDITS}), length), n ->
+        flatten(transform(sequence(0, 2), i -> transform(
+            filter(sequence(-i, i), d -> abs(length - n - d) <= {EDITS} - i and i * n div 3 + d >= 0 and (i + 1) * n div 3 + d <= length),
+            d -> xxhash64(shared, n, i, {_third('n', 'i', 'd')})))))))""")
+    other = sized.select(F.col("id").alias("other_id"), F.explode(places).alias("key"))
+    # Names of one length find each other from both sides.
+    # Spark takes the many places for as small as the names, and would send all to each task.
+    return thirds.hint("merge").join(other, "key").select(
+        F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")).distinct()
+
+
 def possible_duplicate_customers(users: DataFrame) -> DataFrame:
     """Pairs of accounts with the same birth date or email address, and names at most two
     edits apart.
 
-    Two edits leave one third of the shorter name whole, and move it by two places at most.
-    So names are only compared where such a third is found in the other name, and not
-    with all others of the same birth date. Names that many accounts share are compared once.
+    Names are only compared where a third of one is found in the other, and not with all
+    others of the same birth date. Names that many accounts share are compared once.
     """
     name = F.lower(F.concat("first_name", F.lit(" "), "last_name"))
     people = users.select("index", "user_uuid", name.alias("name"), F.explode(F.array(
         F.concat(F.lit("born "), F.col("date_of_birth").cast("string")),
         F.when(_email().rlike(r"\S"), F.concat(F.lit("email "), _email())))).alias("shared")) \
         .where("name is not null and shared is not null")
-    names = people.select("shared", "name").distinct().withColumn("length", F.length("name"))
-    thirds = names.select("shared", "name", F.explode(F.expr(
-        f"transform(sequence(0, 2), i -> xxhash64(shared, length, i, {_third('length', 'i')}))")).alias("key"))
-    # Every place where a third of a name that is as long or up to two characters shorter may be.
-    places = F.expr(f"""array_distinct(flatten(transform(sequence(greatest(0, length - {EDITS}), length), n ->
-        flatten(transform(sequence(0, 2), i -> transform(
-            filter(sequence(-{EDITS}, {EDITS}), d -> i * n div 3 + d >= 0 and (i + 1) * n div 3 + d <= length),
-            d -> xxhash64(shared, n, i, {_third('n', 'i', 'd')})))))))""")
-    other = names.select("shared", F.col("name").alias("other_name"), F.explode(places).alias("key"))
-    edits = F.levenshtein("name", "other_name", EDITS)
-    # Names of one length find each other from both sides.
-    near = thirds.join(other, ["shared", "key"]).select(
-        "shared", F.least("name", "other_name").alias("name"), F.greatest("name", "other_name").alias("other_name")) \
-        .distinct().withColumn("edits", edits).where("edits >= 0")
+    several = people.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    people = materialize(people.join(several.hint("merge"), "shared", "left_semi"), "people")
+    names = materialize(people.select("shared", "name").distinct().withColumn("id", F.monotonically_increasing_id()), "names")
+    near = materialize(_near_names(names), "near")
+    others = names.select(F.col("id").alias("other_id"), F.col("shared").alias("other_shared"), F.col("name").alias("other_name"))
+    compared = near.join(names, "id").join(others, "other_id").where("shared = other_shared") \
+        .withColumn("edits", F.levenshtein("name", "other_name", EDITS)).where("edits >= 0")
     one = people.select("shared", "name", F.col("index").alias("i"), F.col("user_uuid").alias("u"))
     two = people.select("shared", F.col("name").alias("other_name"), F.col("index").alias("j"), F.col("user_uuid").alias("v"))
-    pairs = near.join(one, ["shared", "name"]).join(two, ["shared", "other_name"]) \
+    pairs = compared.select("shared", "name", "other_name", "edits") \
+        .join(one, ["shared", "name"]).join(two, ["shared", "other_name"]) \
         .where("u != v and (name != other_name or i < j)")
     ordered = F.col("i") < F.col("j")
     return pairs.select(
