@@ -3,7 +3,10 @@ when run again."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillroll import schemas as S
+from tillroll.operators import integrity
 from tillroll.plans import warehouse
 from tillroll.plans.star import Star
 
@@ -52,3 +55,25 @@ def test_keyed_load_holds_its_keys(spark, odd, scratch_dir):
         assert count == (rows if outcome == "loaded" else rows.where(f"outcome = '{outcome}'")).count()
     assert load() == counts
     assert {spec.name: spark.table(spec.name).count() for spec in S.STAR_TABLES} == snapshot
+
+
+def test_whole_order_lines_are_joined_once(spark):
+    keys = ["a", "b", "c"]
+    fact = spark.createDataFrame([(1, "x", "x", "x"), (2, "x", "y", None), (3, "y", "y", "y"), (3, "y", "y", "y"), (4, None, None, None)],
+                                 "index long, a string, b string, c string")
+    held = {key: spark.createDataFrame([("x",), ("z",), (None,)], f"{key} string") for key in keys}
+    judged = integrity.reference_outcomes(fact, held)
+    assert sorted((row["index"], row.outcome) for row in judged.collect()) == [
+        (1, "loaded"), (2, "orphan"), (3, "orphan"), (3, "orphan"), (4, "loaded")]
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_tables_without_loaded_rows_are_published_empty(spark, tiny, scratch_dir):
+    star = Star(spark, tiny)
+    star.stores = star.stores.limit(0)
+    star.products = star.products.withColumn("product_code", F.lit(None).cast("string"))
+    outcomes = warehouse.load_keyed_star(spark, star, scratch_dir)
+    assert outcomes.where("table_name = 'dim_products' and outcome != 'no_key'").isEmpty()
+    for spec in (S.DIM_STORES, S.DIM_PRODUCTS):
+        assert spark.table(spec.name).isEmpty() and spark.table(spec.name).columns == spec.columns
+    assert spark.table("dim_products_set_aside").count() == star.products.count()

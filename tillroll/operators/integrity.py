@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schemas import TableSpec
+from tillroll.session import materialize
 
 # A canonical identifier: 8-4-4-4-12 lower-case hexadecimal digits.
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
@@ -71,28 +72,34 @@ def key_outcomes(df: DataFrame, key: str, id_col: str = "index") -> DataFrame:
     """The rows with an ``outcome``: 'no_key' without a key, 'superseded' where another row
     of the same key has a greater id, else 'loaded'.
 
-    Only keys held by several rows are joined back, so that a table with few of them is
-    not shuffled whole.
+    Only keys held by several rows are joined back. They are written first, which tells Spark
+    how few they are, so that the table is not shuffled whole.
     """
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
-                .agg(F.max(id_col).alias("_latest"), F.count(F.lit(1)).alias("_rows"))
-                .where(F.col("_rows") > 1).drop("_rows"))
+    repeated = materialize(
+        df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+        .agg(F.max(id_col).alias("_latest"), F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1).drop("_rows"), "repeated")
     outcome = (F.when(F.col(key).isNull(), "no_key")
                .when(F.col(id_col) < F.col("_latest"), "superseded").otherwise("loaded"))
     return (df.join(repeated, on=F.col(key) == F.col("_key"), how="left")
             .select(*df.columns, outcome.alias("outcome")))
 
 
-def reference_outcomes(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+def reference_outcomes(fact: DataFrame, dimensions: dict[str, DataFrame], id_col: str = "index") -> DataFrame:
     """The fact rows with an ``outcome``: 'orphan' where a key is not null and not in its
-    dimension, else 'loaded'. ``dimensions`` maps key columns to tables that hold them."""
-    judged, orphans = fact, []
-    for key, dimension in dimensions.items():
-        orphans.append(f"_no_{key}")
-        missing = orphan_keys(fact, key, dimension).select(F.col("key_value").alias(orphans[-1]))
-        judged = judged.join(missing, on=F.col(key) == F.col(orphans[-1]), how="left")
-    outcome = F.when(F.coalesce(*orphans).isNotNull(), "orphan").otherwise("loaded")
-    return judged.select(*fact.columns, outcome.alias("outcome"))
+    dimension, else 'loaded'. ``dimensions`` maps key columns to tables that hold them.
+    Rows of one id must be copies.
+
+    Each key is looked up with nothing but the row's id beside it. The whole rows are joined
+    once, with the ids of the orphans.
+    """
+    orphans = materialize(union_all(
+        fact.select(F.col(id_col).alias("_orphan"), key).where(F.col(key).isNotNull())
+        .join(dimension.select(key), key, "left_anti").select("_orphan")
+        for key, dimension in dimensions.items()).distinct(), "orphans")
+    outcome = F.when(F.col("_orphan").isNotNull(), "orphan").otherwise("loaded")
+    return (fact.join(orphans, on=F.col(id_col) == F.col("_orphan"), how="left")
+            .select(*fact.columns, outcome.alias("outcome")))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

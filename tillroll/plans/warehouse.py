@@ -14,7 +14,7 @@ from tillroll import schemas as S
 from tillroll.operators import integrity
 from tillroll.plans import reports
 from tillroll.plans.star import Star
-from tillroll.session import run_folder, shared_dir
+from tillroll.session import shared_dir
 from tillroll.sources.tables import publish_table, write_versions
 
 # Raw landing table for each source.
@@ -121,19 +121,25 @@ def load_keyed_star(spark: SparkSession, star: Star, base_dir: str | None = None
     The tables replace those of :func:`build_star`. Returns ``table_name``, ``row_id``
     and ``outcome`` of every cleaned row.
     """
-    base = base_dir or default_base(spark, "star")
-    tables, scratch = star.tables(), run_folder(spark, "judged")
-    paths = write_versions({spec.name: integrity.key_outcomes(tables[spec.name], spec.key)
-                            for spec in S.DIMENSIONS}, scratch)
-    judged = {name: spark.read.parquet(path) for name, path in paths.items()}
+    base, tables = base_dir or default_base(spark, "star"), star.tables()
+    paths: dict[str, str] = {}
+    judged: dict[str, DataFrame] = {}
+
+    def write(outcomes: dict[str, DataFrame]) -> None:
+        written = write_versions(outcomes, base, by="outcome")
+        paths.update(written)
+        # With its schema, because a table without rows has no files.
+        judged.update({name: spark.read.schema(outcomes[name].schema).parquet(path) for name, path in written.items()})
+
+    write({spec.name: integrity.key_outcomes(tables[spec.name], spec.key) for spec in S.DIMENSIONS})
     held = {key: judged[spec.name].where("outcome = 'loaded'") for key, spec in S.FOREIGN_KEYS}
-    facts = write_versions(
-        {S.FACT.name: integrity.reference_outcomes(tables[S.FACT.name], held)}, scratch)
-    judged[S.FACT.name] = spark.read.parquet(facts[S.FACT.name])
+    write({S.FACT.name: integrity.reference_outcomes(tables[S.FACT.name], held)})
 
-    parts = {name: df.where("outcome = 'loaded'").drop("outcome") for name, df in judged.items()}
+    # The loaded rows of each table already have a folder of their own, unless there are none.
+    loaded = {name: df.where("outcome = 'loaded'").drop("outcome") for name, df in judged.items()}
+    parts = {name: df for name, df in loaded.items() if df.isEmpty()}
     parts |= {f"{name}_set_aside": df.where("outcome != 'loaded'") for name, df in judged.items()}
-    for name, path in write_versions(parts, base).items():
+    for name, path in ({name: f"{path}/outcome=loaded" for name, path in paths.items()} | write_versions(parts, base)).items():
         publish_table(spark, name, path)
     return integrity.union_all(
         df.select(F.lit(name).alias("table_name"), F.col("index").alias("row_id"), "outcome")

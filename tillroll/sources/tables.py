@@ -50,17 +50,18 @@ def replace_table(df: DataFrame, name: str, base_dir: str) -> DataFrame:
 
 
 def write_versions(frames: dict[str, DataFrame], base_dir: str,
-                   max_parallel: int = 8) -> dict[str, str]:
+                   max_parallel: int = 8, by: str | None = None) -> dict[str, str]:
     """Write each frame as a new version of its table, as concurrent Spark jobs.
 
     Small tables then no longer wait for one another (or for a large one)
-    with executors idle. Returns the folder written for each table; nothing
-    is published yet.
+    with executors idle. With a column ``by``, the rows of each of its values go
+    to a folder ``<by>=<value>`` of their own. Returns the folder written for each
+    table; nothing is published yet.
     """
     paths = {name: new_version_path(base_dir, name) for name in frames}
 
     def write(name: str) -> None:
-        frames[name].write.mode("errorifexists").parquet(paths[name])
+        frames[name].write.mode("errorifexists").parquet(paths[name], partitionBy=by)
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
         for done in [pool.submit(write, name) for name in frames]:
