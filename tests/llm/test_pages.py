@@ -85,6 +85,25 @@ def test_result_does_not_depend_on_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_the_nearest_different_page_is_found_on_a_host_of_any_size(spark):
+    # Each menu is on two neighbouring pages only. Many copies lie between two different pages.
+    page = "<div>Menu {}</div><div>{}</div>"
+    rows = [(k, f"http://big.org/{k // 2:05}/{k % 2}", page.format(k // 2, f"Story {k}")) for k in range(2400)]
+    rows += [(k, f"http://big.org/zz/{k}", page.format("z", "Copy")) for k in range(2400, 4800)]
+    rows += [(4800, "http://big.org/zzz", page.format("z", "Last")), (4801, "http://other.org/", page.format("z", "Alone"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    try:
+        for value in ("false", "true"):
+            spark.conf.set(coalesce, value)
+            found = [(row.page_id, row.text) for row in extract_pages(pages).collect()]
+            assert sorted(found) == [(k, f"Story {k}" if k < 2400 else "Copy") for k in range(4800)] \
+                + [(4800, "Last"), (4801, "Menu z\nAlone")]
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_time_grows_with_length_only():
     start = time.perf_counter()
     page_lines("<" + "a" * 1_000_000)

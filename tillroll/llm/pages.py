@@ -11,6 +11,7 @@ inside an article the differencing decides about them.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,7 +21,8 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import common_places
@@ -48,8 +50,6 @@ ASIDE_NAMES = set(
     "complementary contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo promotion related replies responses search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-#: Pages of one host compared in one group.
-GROUP = 1000
 
 # Possessive, so that each character is read once.
 _TAG = re.compile(r"""(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:"[^"]*+"[^>"']*+|'[^']*+'[^>"']*+)*+)>""")
@@ -161,9 +161,10 @@ def page_lines(html: str) -> list[Line]:
 
 
 class Run(NamedTuple):
-    """Neighbouring pages of one group with the same lines."""
+    """Neighbouring pages of one host with the same lines."""
 
-    group: tuple
+    host: str
+    html: str
     lines: list[Line]
     pages: list[tuple]  # id, URL and path
 
@@ -177,69 +178,127 @@ def main_text(lines: list[Line], nearest: list[Line]) -> str:
         if line.zone == ARTICLE or at not in shared and line.zone == (DOUBT if marked else OPEN))
 
 
+def nearer(path: str, before: str | None, after: str | None) -> int:
+    """0 or 1 for the neighbour whose path has the longer common beginning with ``path``."""
+    if before is None or after is None:
+        return int(before is None)
+    return int(len(commonprefix([after, path])) > len(commonprefix([before, path])))
+
+
 def run_texts(run: Run, before: Run | None, after: Run | None) -> Iterator[tuple]:
-    """Id, URL and text of a run's pages, each compared with the neighbouring run whose
-    path has the longer common beginning with its own."""
-    near = [(other.lines, other.pages[at][2]) for other, at in ((before, -1), (after, 0))
-            if other and other.group == run.group]
+    """Id, URL and text of a run's pages, each compared with the nearer neighbouring run."""
+    near = [other if other and other.host == run.host else None for other in (before, after)]
+    paths = [other and other.pages[at][2] for other, at in zip(near, (-1, 0), strict=True)]
     texts: dict[int, str] = {}
     for page_id, url, path in run.pages:
-        nearest = max(range(len(near)), default=-1,
-                      key=lambda at: len(commonprefix([near[at][1], path])))
-        if nearest not in texts:
-            texts[nearest] = main_text(run.lines, near[nearest][0] if near else [])
-        yield page_id, url, texts[nearest]
+        side = nearer(path, *paths)
+        if side not in texts:
+            texts[side] = main_text(run.lines, near[side].lines if near[side] else [])
+        yield page_id, url, texts[side]
+
+
+def _read_runs(batches: Iterator[pd.DataFrame]) -> Iterator[Run]:
+    run = None
+    for batch in batches:
+        for page_id, url, html, host, path in zip(
+                *[batch[name] for name in ("page_id", "url", "html", "host", "path")], strict=True):
+            lines = page_lines(html or "")
+            if run and run.host == host and run.lines == lines:
+                run.pages.append((page_id, url, path))
+                continue
+            if run:
+                yield run
+            run = Run(host, html or "", lines, [(page_id, url, path)])
+    if run:
+        yield run
+
+
+#: Texts of pages; pages whose run may go on in another task, with its number; and such runs
+#: and those beside them, with their number, a digest of their lines and their outer paths.
+_EXTRACTED = ("page_id long, url string, text string, path string, run long, host string, html string, "
+              "digest binary, first string, last string")
+
+
+def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of all pages but those of the task's first and last run."""
+    start = TaskContext.get().partitionId() << 32
+    names = [field.split()[0] for field in _EXTRACTED.split(", ")]
+    before, run, done, told = None, None, [], -1
+
+    def tell(at: int, shown: Run) -> None:
+        nonlocal told
+        if at > told:
+            digest = hashlib.sha256(repr(shown.lines).encode("utf-8", "surrogatepass")).digest()
+            done.append((None, None, None, None, start + at, shown.host, shown.html, digest, shown.pages[0][2], shown.pages[-1][2]))
+            told = at
+
+    for at, after in enumerate(chain(_read_runs(batches), [None]), -1):
+        if run:
+            if after is None and before:
+                tell(at - 1, before)
+            if at < 2 or after is None:
+                tell(at, run)
+            if at == 0 or after is None:
+                done += [(page_id, url, None, path, start + at, *[None] * 5) for page_id, url, path in run.pages]
+            else:
+                done += [(*found, *[None] * 7) for found in run_texts(run, before, after)]
+        before, run = run, after
+        if done and (len(done) >= 1000 or after is None):
+            yield pd.DataFrame(done, columns=names)
+            done.clear()
+
+
+def _compare_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts of runs without what they share with the run before, and with the one after."""
+    for batch in batches:
+        texts = [[main_text(page_lines(html), page_lines(other or "")) for html, other in zip(batch["html"], batch[side], strict=True)]
+                 for side in ("html_before", "html_after")]
+        yield batch[["run", "path_before", "path_after"]].assign(text_before=texts[0], text_after=texts[1])
+
+
+def _choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        sides = batch[["path", "path_before", "path_after", "text_before", "text_after"]].astype(object)
+        sides = sides.where(sides.notna(), None)
+        texts = [row[3 + nearer(*row[:3])] for row in sides.itertuples(index=False, name=None)]
+        yield batch[["page_id", "url"]].assign(text=texts)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text and its number of characters for every page.
 
     Needs ``page_id``, ``url`` and ``html``; other columns are not read. A null or
-    empty page has empty text. Pages without a URL count as one host. A host with more
-    than ``GROUP`` pages is dealt to groups of about that size, and the nearest page is
-    sought there. A page that is alone on its host, or whose whole group has the same
-    lines, is judged by its markup only. Repeated rows stay; an empty table gives an
-    empty result.
+    empty page has empty text. Pages without a URL count as one host. A host of any size is
+    shared out among tasks in the order of its paths. The first and last pages of each task
+    are compared afterwards, with the nearest different pages of the tasks beside it. A page
+    that is alone on its host, or whose whole host has the same lines, is judged by its
+    markup only. Repeated rows stay; an empty table gives an empty result.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
     named = pages.select(
         "page_id", "url", "html", F.lower(F.regexp_extract(address, "^[^/?#]*", 0)).alias("host"),
         F.regexp_extract(address, "^[^/?#]*([^?#]*)", 1).alias("path"))
-    # Written, so that Spark knows how small it is: at most one row for each GROUP pages.
-    large = materialize(
-        named.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > GROUP)
-        .select("host", F.expr(f"1 + n div {GROUP}").alias("parts")), "hosts")
-    part = F.coalesce(F.pmod(F.xxhash64("path", "page_id"), F.col("parts")), F.lit(0))
-    grouped = named.join(large, "host", "left").withColumn("part", part).drop("parts") \
-        .repartition("host", "part").sortWithinPartitions("host", "part", "path", "page_id")
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[Run]:
-        run = None
-        for batch in batches:
-            for page_id, url, html, host, path, part in zip(
-                    *[batch[name] for name in ("page_id", "url", "html", "host", "path", "part")],
-                    strict=True):
-                lines = page_lines(html or "")
-                if run and run.group == (host, part) and run.lines == lines:
-                    run.pages.append((page_id, url, path))
-                    continue
-                if run:
-                    yield run
-                run = Run((host, part), lines, [(page_id, url, path)])
-        if run:
-            yield run
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, run, done = None, None, []
-        for after in chain(read(batches), [None]):
-            if run:
-                done += run_texts(run, before, after)
-            before, run = run, after
-            if done and (len(done) >= 1000 or after is None):
-                yield pd.DataFrame(done, columns=["page_id", "url", "text"])
-                done = []
+    found = materialize(
+        named.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+        .mapInPandas(_extract, _EXTRACTED), "pages", compression="zstd")
 
-    return grouped.mapInPandas(extract, "page_id long, url string, text string") \
+    # Four rows for each task at most. A run is compared with the last one before it, and the
+    # first one after it, that has other lines.
+    runs = found.where("digest is not null").select("run", "host", "html", "digest", "first", "last")
+    order = Window.partitionBy("host").orderBy("run")
+    ends = F.when(F.col("digest") != F.lead("digest").over(order), F.struct(F.col("html"), F.col("last").alias("path")))
+    begins = F.when(F.col("digest") != F.lag("digest").over(order), F.struct(F.col("html"), F.col("first").alias("path")))
+    sides = runs.withColumn("ends", ends).withColumn("begins", begins).select(
+        "run", "html",
+        F.last("ends", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.first("begins", ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
+    open_pages = found.where("text is null and digest is null").select("page_id", "url", "path", "run")
+    edges = sides.join(open_pages.select("run").distinct(), "run", "left_semi").select(
+        "run", "html", F.col("before.html").alias("html_before"), F.col("after.html").alias("html_after"),
+        F.col("before.path").alias("path_before"), F.col("after.path").alias("path_after")) \
+        .mapInPandas(_compare_edges, "run long, path_before string, path_after string, text_before string, text_after string")
+    rest = open_pages.join(edges, "run").mapInPandas(_choose, "page_id long, url string, text string")
+    return found.where("text is not null").select("page_id", "url", "text").unionByName(rest) \
         .withColumn("n_chars", F.length("text").cast("long"))
 
 
