@@ -3,11 +3,12 @@
 import hashlib
 import random
 import struct
+import tracemalloc
 
 import tiktoken
 from tokenizers import Tokenizer
 
-from tillroll.llm.token_codec import encode_texts, read_ranks, round_trip_digests
+from tillroll.llm.token_codec import Codec, build_model, encode_texts, read_ranks, round_trip_digests
 from tillroll.llm.token_counts import SPLIT_PATTERN, count_tokens
 
 
@@ -50,3 +51,16 @@ def test_codec_gives_the_library_ids_and_the_same_bytes_back(documents, tokenize
         assert found[k].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
     assert found[-1].n_tokens == 0
     assert encode_texts(documents([]), path).count() == 0
+
+
+def test_codec_forgets_words_that_no_longer_occur():
+    entries = [bytes([byte]) for byte in range(256)]
+    codec = Codec(entries, build_model(entries))
+    tracemalloc.start()
+    try:
+        for start in range(0, 300_000, 1000):
+            text = " ".join(map(str, [7, *range(start, start + 1000)]))
+            assert codec.decode(codec.encode(text)) == text.encode()
+        assert tracemalloc.get_traced_memory()[0] < 30_000_000
+    finally:
+        tracemalloc.stop()

@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows, read_table, text_or_empty
-from tillroll.llm.token_counts import REMEMBERED, SPLIT_PATTERN, byte_symbols
+from tillroll.llm.token_counts import SPLIT_PATTERN, byte_symbols
+
+#: New pre-tokens after which those that no text has used since the last time are forgotten.
+RECENT = 40_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -75,6 +78,7 @@ class Codec:
         self.find = regex.compile(SPLIT_PATTERN).findall
         self.spelled = dict(enumerate(byte_symbols()))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encode pre-tokens that are not remembered yet, all in one call. A
@@ -94,9 +98,11 @@ class Codec:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn([word for word in dict.fromkeys(words) if word not in self.known])
+            if len(self.known) > RECENT:
+                self.older, self.known = self.known, {}
+            missing = [word for word in dict.fromkeys(words) if word not in self.known]
+            self.known.update((word, self.older[word]) for word in missing if word in self.older)
+            self.learn([word for word in missing if word not in self.known])
             return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: bytes) -> bytes:
