@@ -1,12 +1,17 @@
 """Page texts: differencing, markup and odd pages; common subsequences."""
 
+import base64
+import os
+import random
 import time
 
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tillroll.llm import pages
 from tillroll.llm.alignment import common_length, common_places
 from tillroll.llm.pages import extract_pages, page_lines
+from tillroll.session import materialize
 
 
 def longest(one, two):
@@ -104,6 +109,24 @@ def test_the_nearest_different_page_is_found_on_a_host_of_any_size(spark):
         spark.conf.set(coalesce, before)
 
 
+def test_pages_are_sorted_without_their_text(spark, monkeypatch):
+    stored = []
+
+    def store(rows, *args, **kwargs):
+        stored.append(materialize(rows, *args, **kwargs))
+        return stored[-1]
+
+    monkeypatch.setattr(pages, "materialize", store)
+    # Random letters, made up for the test, so that texts can't be stored in less space.
+    story = [base64.b64encode(random.Random(k).randbytes(3000)).decode() for k in range(300)]
+    rows = [(k, f"http://a.org/{k}", f"<div>Menu</div><p>{text}</p>", None) for k, text in enumerate(story)]
+    rows += rows[:20]
+    found = extract(spark, rows)
+    assert [found[k].text for k in range(300)] == story
+    size = sum(os.path.getsize(name.removeprefix("file://")) for part in stored for name in part.inputFiles())
+    assert stored and size < sum(map(len, story)) / 5
+
+
 def test_time_grows_with_length_only():
     start = time.perf_counter()
     page_lines("<" + "a" * 1_000_000)

@@ -7,26 +7,30 @@ Markup settles what differencing cannot: text inside an article element stays ev
 two articles share a line, and menus, adverts, forms and the like go even where their text
 is unique. Names that only contain such a word, as in ``market-share``, settle nothing, so
 inside an article the differencing decides about them.
+
+Lines are compared by 64-bit hashes, so that pages are sorted and stored without their text.
+The texts are made afterwards from the pages and the places of the lines to keep.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
-from itertools import chain
+from itertools import chain, compress
 from os.path import commonprefix
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.alignment import common_places
-from tillroll.llm.batches import read_table
+from tillroll.llm.batches import map_rows, read_table
 from tillroll.session import materialize
 
 #: Elements whose content is no text of the page.
@@ -164,18 +168,23 @@ class Run(NamedTuple):
     """Neighbouring pages of one host with the same lines."""
 
     host: str
-    html: str
-    lines: list[Line]
-    pages: list[tuple]  # id, URL and path
+    outline: bytes
+    pages: list[tuple]  # key and path
+
 
+def outline(lines: list[Line]) -> bytes:
+    """The hashes of all lines, eight bytes each, and then their zones."""
+    hashes = [blake2b(line.text.encode("utf-8", "surrogatepass"), digest_size=8).digest() for line in lines]
+    return b"".join(hashes) + bytes(line.zone for line in lines)
 
-def main_text(lines: list[Line], nearest: list[Line]) -> str:
-    """The page's text without the lines it shares with another page."""
-    shared = common_places([line.text for line in lines], [line.text for line in nearest])
-    marked = any(line.zone in {ARTICLE, DOUBT} for line in lines)
-    return "\n".join(
-        line.text for at, line in enumerate(lines)
-        if line.zone == ARTICLE or at not in shared and line.zone == (DOUBT if marked else OPEN))
+
+def kept_lines(page: bytes, nearest: bytes) -> bytes:
+    """For each line of an outlined page, 1 if it is main text and 0 if not: lines that are
+    shared with the other page go."""
+    own, other = (np.frombuffer(side, "<u8", len(side) // 9).tolist() for side in (page, nearest))
+    shared, zones = common_places(own, other), page[8 * len(own):]
+    rest = DOUBT if ARTICLE in zones or DOUBT in zones else OPEN
+    return bytes(zone == ARTICLE or at not in shared and zone == rest for at, zone in enumerate(zones))
 
 
 def nearer(path: str, before: str | None, after: str | None) -> int:
@@ -185,51 +194,49 @@ def nearer(path: str, before: str | None, after: str | None) -> int:
     return int(len(commonprefix([after, path])) > len(commonprefix([before, path])))
 
 
-def run_texts(run: Run, before: Run | None, after: Run | None) -> Iterator[tuple]:
-    """Id, URL and text of a run's pages, each compared with the nearer neighbouring run."""
+def run_lines(run: Run, before: Run | None, after: Run | None) -> Iterator[tuple]:
+    """Key and kept lines of a run's pages, each compared with the nearer neighbouring run."""
     near = [other if other and other.host == run.host else None for other in (before, after)]
-    paths = [other and other.pages[at][2] for other, at in zip(near, (-1, 0), strict=True)]
-    texts: dict[int, str] = {}
-    for page_id, url, path in run.pages:
+    paths = [other and other.pages[at][1] for other, at in zip(near, (-1, 0), strict=True)]
+    kept: dict[int, bytes] = {}
+    for key, path in run.pages:
         side = nearer(path, *paths)
-        if side not in texts:
-            texts[side] = main_text(run.lines, near[side].lines if near[side] else [])
-        yield page_id, url, texts[side]
+        if side not in kept:
+            kept[side] = kept_lines(run.outline, near[side].outline if near[side] else b"")
+        yield key, kept[side]
 
 
 def _read_runs(batches: Iterator[pd.DataFrame]) -> Iterator[Run]:
+    """Runs of sorted pages; of equal pages, which follow each other, only one is taken."""
     run = None
     for batch in batches:
-        for page_id, url, html, host, path in zip(
-                *[batch[name] for name in ("page_id", "url", "html", "host", "path")], strict=True):
-            lines = page_lines(html or "")
-            if run and run.host == host and run.lines == lines:
-                run.pages.append((page_id, url, path))
+        for key, host, path, lines in zip(*[batch[name] for name in ("key", "host", "path", "outline")], strict=True):
+            if run and run.host == host and run.outline == lines:
+                if run.pages[-1][0] != key:
+                    run.pages.append((key, path))
                 continue
             if run:
                 yield run
-            run = Run(host, html or "", lines, [(page_id, url, path)])
+            run = Run(host, lines, [(key, path)])
     if run:
         yield run
 
 
-#: Texts of pages; pages whose run may go on in another task, with its number; and such runs
-#: and those beside them, with their number, a digest of their lines and their outer paths.
-_EXTRACTED = ("page_id long, url string, text string, path string, run long, host string, html string, "
-              "digest binary, first string, last string")
+#: Kept lines of pages; pages whose run may go on in another task, with its number; and such
+#: runs and those beside them, with their number, outline and outer paths.
+_COMPARED = "key binary, kept binary, path string, run long, host string, outline binary, first string, last string"
 
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts of all pages but those of the task's first and last run."""
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Kept lines of all pages but those of the task's first and last run."""
     start = TaskContext.get().partitionId() << 32
-    names = [field.split()[0] for field in _EXTRACTED.split(", ")]
+    names = [field.split()[0] for field in _COMPARED.split(", ")]
     before, run, done, told = None, None, [], -1
 
     def tell(at: int, shown: Run) -> None:
         nonlocal told
         if at > told:
-            digest = hashlib.sha256(repr(shown.lines).encode("utf-8", "surrogatepass")).digest()
-            done.append((None, None, None, None, start + at, shown.host, shown.html, digest, shown.pages[0][2], shown.pages[-1][2]))
+            done.append((None, None, None, start + at, shown.host, shown.outline, shown.pages[0][1], shown.pages[-1][1]))
             told = at
 
     for at, after in enumerate(chain(_read_runs(batches), [None]), -1):
@@ -239,9 +246,9 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if at < 2 or after is None:
                 tell(at, run)
             if at == 0 or after is None:
-                done += [(page_id, url, None, path, start + at, *[None] * 5) for page_id, url, path in run.pages]
+                done += [(key, None, path, start + at, *[None] * 4) for key, path in run.pages]
             else:
-                done += [(*found, *[None] * 7) for found in run_texts(run, before, after)]
+                done += [(*found, *[None] * 6) for found in run_lines(run, before, after)]
         before, run = run, after
         if done and (len(done) >= 1000 or after is None):
             yield pd.DataFrame(done, columns=names)
@@ -249,19 +256,29 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compare_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts of runs without what they share with the run before, and with the one after."""
+    """Lines of runs without what they share with the run before, and with the one after."""
     for batch in batches:
-        texts = [[main_text(page_lines(html), page_lines(other or "")) for html, other in zip(batch["html"], batch[side], strict=True)]
-                 for side in ("html_before", "html_after")]
-        yield batch[["run", "path_before", "path_after"]].assign(text_before=texts[0], text_after=texts[1])
+        kept = [[kept_lines(lines, other or b"") for lines, other in zip(batch["outline"], batch[side], strict=True)]
+                for side in ("outline_before", "outline_after")]
+        yield batch[["run", "path_before", "path_after"]].assign(kept_before=kept[0], kept_after=kept[1])
 
 
 def _choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sides = batch[["path", "path_before", "path_after", "text_before", "text_after"]].astype(object)
+        sides = batch[["path", "path_before", "path_after", "kept_before", "kept_after"]].astype(object)
         sides = sides.where(sides.notna(), None)
-        texts = [row[3 + nearer(*row[:3])] for row in sides.itertuples(index=False, name=None)]
-        yield batch[["page_id", "url"]].assign(text=texts)
+        kept = [row[3 + nearer(*row[:3])] for row in sides.itertuples(index=False, name=None)]
+        yield batch[["key"]].assign(kept=kept)
+
+
+def _outlines(batch: pd.DataFrame) -> pd.DataFrame:
+    return batch.drop(columns="html").assign(outline=[outline(page_lines(html or "")) for html in batch["html"]])
+
+
+def _texts(batch: pd.DataFrame) -> pd.DataFrame:
+    texts = ["\n".join(line.text for line in compress(page_lines(html or ""), kept))
+             for html, kept in zip(batch["html"], batch["kept"], strict=True)]
+    return batch[["page_id", "url"]].assign(text=texts)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -275,31 +292,40 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     markup only. Repeated rows stay; an empty table gives an empty result.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
-    named = pages.select(
-        "page_id", "url", "html", F.lower(F.regexp_extract(address, "^[^/?#]*", 0)).alias("host"),
+    # Equal rows have equal keys, and equal texts.
+    row = F.to_json(F.struct("page_id", "url", "html"))
+    keyed = pages.select("page_id", "url", "html", F.substring(F.unhex(F.sha2(row, 256)), 1, 16).alias("key"))
+    named = keyed.select(
+        "key", "page_id", "html", F.lower(F.regexp_extract(address, "^[^/?#]*", 0)).alias("host"),
         F.regexp_extract(address, "^[^/?#]*([^?#]*)", 1).alias("path"))
+    outlined = materialize(map_rows(
+        named, ["key", "page_id", "host", "path", "html"],
+        "key binary, page_id long, host string, path string, outline binary", _outlines), "pages", compression="zstd")
     found = materialize(
-        named.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-        .mapInPandas(_extract, _EXTRACTED), "pages", compression="zstd")
+        outlined.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id", "key")
+        .select("key", "host", "path", "outline").mapInPandas(_compare, _COMPARED), "pages", compression="zstd")
 
     # Four rows for each task at most. A run is compared with the last one before it, and the
     # first one after it, that has other lines.
-    runs = found.where("digest is not null").select("run", "host", "html", "digest", "first", "last")
+    runs = found.where("outline is not null").select("run", "host", "outline", "first", "last")
     order = Window.partitionBy("host").orderBy("run")
-    ends = F.when(F.col("digest") != F.lead("digest").over(order), F.struct(F.col("html"), F.col("last").alias("path")))
-    begins = F.when(F.col("digest") != F.lag("digest").over(order), F.struct(F.col("html"), F.col("first").alias("path")))
+    ends = F.when(F.col("outline") != F.lead("outline").over(order), F.struct("outline", F.col("last").alias("path")))
+    begins = F.when(F.col("outline") != F.lag("outline").over(order), F.struct("outline", F.col("first").alias("path")))
     sides = runs.withColumn("ends", ends).withColumn("begins", begins).select(
-        "run", "html",
+        "run", "outline",
         F.last("ends", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.first("begins", ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("after"))
-    open_pages = found.where("text is null and digest is null").select("page_id", "url", "path", "run")
+    open_pages = found.where("kept is null and outline is null").select("key", "path", "run")
     edges = sides.join(open_pages.select("run").distinct(), "run", "left_semi").select(
-        "run", "html", F.col("before.html").alias("html_before"), F.col("after.html").alias("html_after"),
+        "run", "outline", F.col("before.outline").alias("outline_before"), F.col("after.outline").alias("outline_after"),
         F.col("before.path").alias("path_before"), F.col("after.path").alias("path_after")) \
-        .mapInPandas(_compare_edges, "run long, path_before string, path_after string, text_before string, text_after string")
-    rest = open_pages.join(edges, "run").mapInPandas(_choose, "page_id long, url string, text string")
-    return found.where("text is not null").select("page_id", "url", "text").unionByName(rest) \
-        .withColumn("n_chars", F.length("text").cast("long"))
+        .mapInPandas(_compare_edges, "run long, path_before string, path_after string, kept_before binary, kept_after binary")
+    rest = open_pages.join(edges, "run").mapInPandas(_choose, "key binary, kept binary")
+    kept = found.where("kept is not null").select("key", "kept").unionByName(rest)
+    # A merge join, so that the kept lines of many pages are never sent to every task.
+    return map_rows(
+        keyed.join(kept.hint("merge"), "key"), ["page_id", "url", "html", "kept"],
+        "page_id long, url string, text string", _texts).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
